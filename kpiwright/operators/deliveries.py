@@ -290,6 +290,20 @@ def merge_spend(deliveries: DataFrame, state: DataFrame | None = None) -> SpendM
 # ------------------------------------------------------------------- together
 
 
+@dataclass(frozen=True)
+class FactState:
+    """Fact tables with their load metadata, as kept between loads.
+
+    Orders carry ``batch_id`` (delivery of the current values) and
+    ``first_batch`` (first delivery that loaded the order); lines and spend
+    carry ``batch_id``.
+    """
+
+    orders: DataFrame
+    lines: DataFrame
+    spend: DataFrame
+
+
 @dataclass(frozen=True)
 class FactLoad:
     """The three fact tables after applying deliveries, with per-delivery verdicts."""
@@ -298,6 +312,9 @@ class FactLoad:
     lines: LineMerge
     spend: SpendMerge
 
+    def state(self) -> FactState:
+        return FactState(self.orders.current, self.lines.current, self.spend.current)
+
     def report(self) -> DataFrame:
         """One row per feed and delivery: input rows and 'loaded' or 'rejected'."""
         parts = []
@@ -318,16 +335,17 @@ def load_fact_feeds(
     lines: DataFrame,
     spend: DataFrame,
     customers: DataFrame,
-    state: FactLoad | None = None,
+    state: FactState | None = None,
 ) -> FactLoad:
     """Apply order, line and spend deliveries in delivery order, all-or-nothing each.
 
     With ``state`` (facts from earlier deliveries) the new deliveries are merged
-    into it; the result equals a full reload of all deliveries.
+    into it; the result equals a full reload of all deliveries, and applying a
+    delivery a second time changes nothing.
     """
-    om = merge_orders(orders, customers, state.orders.current if state else None)
-    lm = merge_lines(lines, om.current, state.lines.current if state else None)
-    sm = merge_spend(spend, state.spend.current if state else None)
+    om = merge_orders(orders, customers, state.orders if state else None)
+    lm = merge_lines(lines, om.current, state.lines if state else None)
+    sm = merge_spend(spend, state.spend if state else None)
     return FactLoad(orders=om, lines=lm, spend=sm)
 
 

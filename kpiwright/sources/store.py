@@ -15,6 +15,7 @@ The store talks to the cluster file system through Hadoop's ``FileSystem``
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,15 @@ class DuplicateKeyError(ValueError):
     """A table was about to be published with a repeated key."""
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A written but not yet published table version."""
+
+    name: str
+    path: str
+    rows: int
+
+
 class TableStore:
     """Versioned Parquet tables under ``root``."""
 
@@ -73,27 +83,22 @@ class TableStore:
 
     # ---------------------------------------------------------------- writing
 
-    def replace(
+    def stage(
         self,
         name: str,
         df: DataFrame,
         unique_key: Sequence[str] | None = None,
         partition_by: Sequence[str] | None = None,
-        sort_within: Sequence[str] | None = None,
-    ) -> int:
-        """Write ``df`` as the next version of ``name`` and switch to it.
+    ) -> Staged:
+        """Write ``df`` as the next version of ``name`` without switching to it yet.
 
-        ``unique_key`` is verified on the written rows before the switch; a
-        repeated key raises :class:`DuplicateKeyError` and readers keep the old
-        version. Returns the number of rows of the new version.
+        ``unique_key`` is verified on the written rows; a repeated key raises
+        :class:`DuplicateKeyError` and the staged version is never committed.
         """
         existing = self._version_dirs(name)
         version = (existing[-1][0] + 1) if existing else 1
         target = f"{self._table_dir(name)}/v{version:08d}"
-        writer_df = df
-        if sort_within:
-            writer_df = writer_df.sortWithinPartitions(*sort_within)
-        writer = writer_df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
@@ -104,10 +109,29 @@ class TableStore:
             )
             if repeated:
                 raise DuplicateKeyError(f"{name}: key {list(unique_key)} repeats; kept the previous version")
-        rows = written.count()
-        out = self._fs.create(self._Path(f"{target}/{COMMIT_MARKER}"), True)
-        out.close()
-        return rows
+        return Staged(name=name, path=target, rows=written.count())
+
+    def commit(self, *staged: Staged) -> None:
+        """Switch readers to staged versions (one marker file each)."""
+        for st in staged:
+            out = self._fs.create(self._Path(f"{st.path}/{COMMIT_MARKER}"), True)
+            out.close()
+
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        unique_key: Sequence[str] | None = None,
+        partition_by: Sequence[str] | None = None,
+    ) -> int:
+        """Write ``df`` as the next version of ``name`` and switch to it; returns its rows."""
+        st = self.stage(name, df, unique_key, partition_by)
+        self.commit(st)
+        return st.rows
+
+    def rows(self, name: str) -> int:
+        """Rows of the current version (0 when the table does not exist)."""
+        return self.read(name).count() if self.exists(name) else 0
 
     def append_replacing(self, name: str, df: DataFrame, keys: Sequence[str]) -> int:
         """New version = old rows whose ``keys`` are not in ``df``, plus ``df``.
