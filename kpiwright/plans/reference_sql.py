@@ -471,3 +471,30 @@ SELECT CAST(order_ts AS DATE) AS day, count(*) AS rows,
        count(DISTINCT order_id) AS distinct_orders
 FROM order_feed WHERE order_ts IS NOT NULL GROUP BY 1
 """
+
+DAILY_REVENUE_SERIES = _with("SELECT day AS ds, CAST(revenue AS DOUBLE) AS y FROM kpi WHERE revenue IS NOT NULL")
+_SPLIT_CTE = """,
+series AS (SELECT day AS ds, CAST(revenue AS DOUBLE) AS y FROM kpi WHERE revenue IS NOT NULL),
+split AS (
+    SELECT ds, y, CASE WHEN row_number() OVER (ORDER BY ds DESC) <= 14 THEN 'test' ELSE 'train' END AS role
+    FROM series
+)
+"""
+HOLDOUT_SPLIT = "WITH " + CURRENT_FACTS_CTE + _SPLIT_CTE + "SELECT * FROM split"
+FUTURE_DATES_30 = "WITH " + CURRENT_FACTS_CTE + _SPLIT_CTE + """
+SELECT ds, false AS is_future FROM split WHERE role = 'train'
+UNION ALL
+SELECT CAST(g.d AS DATE) AS ds, true AS is_future
+FROM (SELECT max(ds) AS last_ds FROM split WHERE role = 'train') m,
+     generate_series(m.last_ds + INTERVAL 1 DAY, m.last_ds + INTERVAL 30 DAY, INTERVAL 1 DAY) g(d)
+WHERE m.last_ds IS NOT NULL
+"""
+BACKTEST_FOLDS_60_14 = "WITH " + CURRENT_FACTS_CTE + _SPLIT_CTE + """,
+numbered AS (
+    SELECT ds, y, row_number() OVER (ORDER BY ds) - 1 AS i, count(*) OVER () AS n FROM series
+)
+SELECT CAST(e.fold AS INTEGER) AS fold, CASE WHEN r.i < e.fold THEN 'train' ELSE 'test' END AS role, r.ds, r.y
+FROM numbered r
+JOIN (SELECT range AS fold FROM range(60, (SELECT coalesce(max(n), 0) FROM numbered) - 14)) e
+  ON r.i BETWEEN e.fold - 60 AND e.fold + 13
+"""
