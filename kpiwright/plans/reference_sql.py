@@ -498,3 +498,4 @@ FROM numbered r
 JOIN (SELECT range AS fold FROM range(60, (SELECT coalesce(max(n), 0) FROM numbered) - 14)) e
   ON r.i BETWEEN e.fold - 60 AND e.fold + 13
 """
+ROW_RULE_COUNTS = "WITH " + ROW_RULE_FINDINGS_CTE + "SELECT feed, rule, count(*) AS violations FROM rule_rows GROUP BY 1, 2"
