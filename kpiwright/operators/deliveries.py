@@ -178,9 +178,8 @@ def _latest_orders(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_orders(deliveries: DataFrame, customers: DataFrame, state: DataFrame | None = None) -> OrderMerge:
-    """Apply order deliveries (optionally on top of existing order facts)."""
-    status = order_delivery_status(deliveries, customers)
+def apply_orders(deliveries: DataFrame, status: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Current orders after applying the accepted deliveries of ``status`` (on top of ``state``)."""
     accepted = deliveries.join(_accepted_batches(status), "batch_id", "left_semi").select(
         "order_id",
         "customer_id",
@@ -192,7 +191,13 @@ def merge_orders(deliveries: DataFrame, customers: DataFrame, state: DataFrame |
     )
     if state is not None:
         accepted = accepted.unionByName(state.select(*[c for c in ORDER_STATE_COLUMNS if c != "net"]))
-    return OrderMerge(status=status, current=_latest_orders(accepted))
+    return _latest_orders(accepted)
+
+
+def merge_orders(deliveries: DataFrame, customers: DataFrame, state: DataFrame | None = None) -> OrderMerge:
+    """Apply order deliveries (optionally on top of existing order facts)."""
+    status = order_delivery_status(deliveries, customers)
+    return OrderMerge(status=status, current=apply_orders(deliveries, status, state))
 
 
 # ---------------------------------------------------------------------- lines
@@ -235,21 +240,25 @@ def line_delivery_status(lines: DataFrame, order_loads: DataFrame) -> DataFrame:
     return _verdict(per_batch, "duplicate_key", "bad_rows", "unknown_order")
 
 
-def merge_lines(deliveries: DataFrame, order_loads: DataFrame, state: DataFrame | None = None) -> LineMerge:
-    """Apply line deliveries; each accepted row inserts or replaces (order_id, product_id)."""
-    status = line_delivery_status(deliveries, order_loads)
+def apply_lines(deliveries: DataFrame, status: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Current lines after applying the accepted deliveries; each replaces its (order_id, product_id)."""
     accepted = deliveries.join(_accepted_batches(status), "batch_id", "left_semi").select(
         "order_id", "product_id", "qty", "price", "batch_id"
     )
     if state is not None:
         accepted = accepted.unionByName(state.select("order_id", "product_id", "qty", "price", "batch_id"))
-    current = (
+    return (
         accepted.groupBy("order_id", "product_id")
         .agg(_latest("qty"), _latest("price"), F.max("batch_id").alias("batch_id"))
         .withColumn("line_amount", money(F.col("qty") * F.col("price")))
         .select(*LINE_STATE_COLUMNS)
     )
-    return LineMerge(status=status, current=current)
+
+
+def merge_lines(deliveries: DataFrame, order_loads: DataFrame, state: DataFrame | None = None) -> LineMerge:
+    """Apply line deliveries; each accepted row inserts or replaces (order_id, product_id)."""
+    status = line_delivery_status(deliveries, order_loads)
+    return LineMerge(status=status, current=apply_lines(deliveries, status, state))
 
 
 # ---------------------------------------------------------------------- spend
@@ -277,14 +286,19 @@ def spend_delivery_status(spend: DataFrame) -> DataFrame:
     return _verdict(per_batch, "duplicate_key", "bad_rows")
 
 
-def merge_spend(deliveries: DataFrame, state: DataFrame | None = None) -> SpendMerge:
-    """Apply spend deliveries; each accepted row inserts or replaces (day, channel_name)."""
-    status = spend_delivery_status(deliveries)
+def apply_spend(deliveries: DataFrame, status: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Current spend after applying the accepted deliveries; each replaces its (day, channel_name)."""
     accepted = deliveries.join(_accepted_batches(status), "batch_id", "left_semi").select(*SPEND_STATE_COLUMNS)
     if state is not None:
         accepted = accepted.unionByName(state.select(*SPEND_STATE_COLUMNS))
     current = accepted.groupBy("day", "channel_name").agg(_latest("spend"), F.max("batch_id").alias("batch_id"))
-    return SpendMerge(status=status, current=current.select(*SPEND_STATE_COLUMNS))
+    return current.select(*SPEND_STATE_COLUMNS)
+
+
+def merge_spend(deliveries: DataFrame, state: DataFrame | None = None) -> SpendMerge:
+    """Apply spend deliveries; each accepted row inserts or replaces (day, channel_name)."""
+    status = spend_delivery_status(deliveries)
+    return SpendMerge(status=status, current=apply_spend(deliveries, status, state))
 
 
 # ------------------------------------------------------------------- together
@@ -317,17 +331,22 @@ class FactLoad:
 
     def report(self) -> DataFrame:
         """One row per feed and delivery: input rows and 'loaded' or 'rejected'."""
-        parts = []
-        for feed, merge in ((ORDER_FEED, self.orders), (LINE_FEED, self.lines), (SPEND_FEED, self.spend)):
-            parts.append(
-                merge.status.select(
-                    F.lit(feed).alias("feed"),
-                    F.col("batch_id").cast("bigint").alias("batch_id"),
-                    F.col("rows").cast("bigint").alias("rows"),
-                    F.when(F.col("rejected"), "rejected").otherwise("loaded").alias("status"),
-                )
+        return delivery_report(self.orders.status, self.lines.status, self.spend.status)
+
+
+def delivery_report(order_status: DataFrame, line_status: DataFrame, spend_status: DataFrame) -> DataFrame:
+    """One row per feed and delivery: input rows and 'loaded' or 'rejected'."""
+    parts = []
+    for feed, status in ((ORDER_FEED, order_status), (LINE_FEED, line_status), (SPEND_FEED, spend_status)):
+        parts.append(
+            status.select(
+                F.lit(feed).alias("feed"),
+                F.col("batch_id").cast("bigint").alias("batch_id"),
+                F.col("rows").cast("bigint").alias("rows"),
+                F.when(F.col("rejected"), "rejected").otherwise("loaded").alias("status"),
             )
-        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def load_fact_feeds(

@@ -240,18 +240,27 @@ def forecast_accuracy(forecast: DataFrame, split: DataFrame, keys: Sequence[str]
 
 
 def forecast_with_scores(split: DataFrame, keys: Sequence[str] = (), horizon: int = 30,
-                         model: str = "seasonal") -> DataFrame:
+                         model: str = "seasonal", refit: bool = False) -> DataFrame:
     """Split-fit-predict-score: every forecast row with its series' MAPE and SMAPE.
 
-    The model is fitted once on the training rows and not refitted, so when
-    the series has no gaps only ``horizon - 14`` forecast days lie beyond the
-    data. The scores (one row per series) are joined back on the keys.
+    By default the model is fitted once on the training rows and not refitted,
+    so when the series has no gaps only ``horizon - 14`` forecast days lie
+    beyond the data. ``refit=True`` scores the holdout fit but then refits on
+    all rows, so all ``horizon`` days lie in the future. The scores (one row
+    per series) are joined back on the keys.
     """
     original_keys = list(keys)
     split, keys = _keyed(split, keys)
-    fc = forecast_seasonal(split, keys, horizon) if model == "seasonal" else forecast_arima(split, keys, horizon)
+
+    def fit(part: DataFrame) -> DataFrame:
+        if model == "seasonal":
+            return forecast_seasonal(part, keys, horizon)
+        return forecast_arima(part, keys, horizon)
+
+    scored = fit(split)
+    fc = fit(split.withColumn("role", F.lit("train"))) if refit else scored
     # One score row per series: bounded by the number of series.
-    acc = forecast_accuracy(fc, split, keys).select(*keys, "mape", "smape")
+    acc = forecast_accuracy(scored, split, keys).select(*keys, "mape", "smape")
     out = _join_on_keys(fc, F.broadcast(acc), keys, how="left")
     return out if original_keys else _unkeyed(out)
 

@@ -13,6 +13,8 @@ given, a fresh folder under the session's shared directory is used (see
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -23,16 +25,21 @@ from kpiwright.operators.deliveries import (
     LINE_FEED,
     ORDER_FEED,
     SPEND_FEED,
-    FactLoad,
     FactState,
-    load_fact_feeds,
+    apply_lines,
+    apply_orders,
+    apply_spend,
+    delivery_report,
+    line_delivery_status,
+    order_delivery_status,
     rejected_rows,
+    spend_delivery_status,
 )
 from kpiwright.plans import reports
 from kpiwright.plans.model import Warehouse
 from kpiwright.session import run_dir
 from kpiwright.sources.feeds import Feeds
-from kpiwright.sources.store import TableStore
+from kpiwright.sources.store import Staged, TableStore
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_ts", "gross", "discount", "net"]
 LINE_COLUMNS = ["order_id", "product_id", "qty", "price", "line_amount"]
@@ -106,23 +113,45 @@ def backfill_email_hash(spark: SparkSession, root: str, store_root: str | None =
 # ------------------------------------------------------------------------- facts
 
 
-def fact_tables(load: FactLoad, channels: DataFrame) -> dict[str, DataFrame]:
-    """The stored form of the three fact tables (public columns + load metadata)."""
-    spend = load.spend.current.join(channels, "channel_name", "left")
-    return {
-        "fact_orders": load.orders.current,
-        "fact_order_items": load.lines.current,
-        "fact_marketing_spend": spend.select("day", "channel_id", "spend", "channel_name", "batch_id"),
-    }
+@dataclass(frozen=True)
+class StagedLoad:
+    """Fact tables and delivery verdicts written but not yet published."""
 
+    staged: list[Staged]
+    order_status: DataFrame
+    line_status: DataFrame
+    spend_status: DataFrame
+    orders: DataFrame
 
-def write_facts(store: TableStore, load: FactLoad, channels: DataFrame) -> dict[str, int]:
-    """Stage all three fact tables, then switch to them together."""
-    # Keys are unique by construction (one aggregation row per key), so the
-    # facts are published without a second pass over them.
-    staged = [store.stage(name, df) for name, df in fact_tables(load, channels).items()]
-    store.commit(*staged)
-    return {st.name: st.rows for st in staged}
+    def report(self) -> DataFrame:
+        return delivery_report(self.order_status, self.line_status, self.spend_status)
+
+
+def stage_fact_load(store: TableStore, orders: DataFrame, lines: DataFrame, spend: DataFrame,
+                    customers: DataFrame, channels: DataFrame, state: FactState | None = None) -> StagedLoad:
+    """Apply deliveries step by step, writing each step once and reading it back.
+
+    Order verdicts, then orders, then line verdicts (which need the loaded
+    orders), then lines, then spend. Each written step cuts the lineage, so
+    no verdict is recomputed for later steps; nothing is published until
+    :meth:`TableStore.commit` is called on ``staged``.
+    """
+    spark = store.spark
+
+    def stage(name: str, df: DataFrame) -> tuple[Staged, DataFrame]:
+        st = store.stage(name, df)
+        return st, spark.read.parquet(st.path)
+
+    os_, order_status = stage("order_deliveries", order_delivery_status(orders, customers))
+    fo, fact_orders = stage("fact_orders", apply_orders(orders, order_status, state.orders if state else None))
+    ls_, line_status = stage("line_deliveries", line_delivery_status(lines, fact_orders))
+    fl, _ = stage("fact_order_items", apply_lines(lines, line_status, state.lines if state else None))
+    ss_, spend_status = stage("spend_deliveries", spend_delivery_status(spend))
+    current_spend = apply_spend(spend, spend_status, state.spend if state else None)
+    with_ids = current_spend.join(F.broadcast(channels.select("channel_id", "channel_name")), "channel_name", "left")
+    fs, _ = stage("fact_marketing_spend",
+                  with_ids.select("day", "channel_id", "spend", "channel_name", "batch_id"))
+    return StagedLoad([os_, fo, ls_, fl, ss_, fs], order_status, line_status, spend_status, fact_orders)
 
 
 def read_fact_state(store: TableStore) -> FactState:
@@ -133,33 +162,42 @@ def read_fact_state(store: TableStore) -> FactState:
     )
 
 
-def write_quarantine(store: TableStore, load: FactLoad, feeds: Feeds) -> int:
+def write_quarantine(store: TableStore, load: StagedLoad, orders: DataFrame, lines: DataFrame, spend: DataFrame,
+                     customers: DataFrame) -> int:
     """Keep every raw row of each rejected delivery, one copy per delivery across runs."""
     rows = (
-        rejected_rows(ORDER_FEED, feeds.orders, load.orders.status, customers=feeds.customers)
-        .unionByName(rejected_rows(LINE_FEED, feeds.lines, load.lines.status, order_loads=load.orders.current))
-        .unionByName(rejected_rows(SPEND_FEED, feeds.spend, load.spend.status))
+        rejected_rows(ORDER_FEED, orders, load.order_status, customers=customers)
+        .unionByName(rejected_rows(LINE_FEED, lines, load.line_status, order_loads=load.orders))
+        .unionByName(rejected_rows(SPEND_FEED, spend, load.spend_status))
     )
     return store.append_replacing("quarantine", rows, ["feed", "batch_id"])
 
 
-def _load_all(store: TableStore, feeds: Feeds, channels: DataFrame | None = None) -> FactLoad:
-    load = load_fact_feeds(feeds.orders, feeds.lines, feeds.spend, feeds.customers)
-    if channels is None:
-        if not store.exists("dim_channel"):
-            write_channel_dimension(store, feeds.spend)
-        channels = store.read("dim_channel")
-    write_facts(store, load, channels)
-    write_quarantine(store, load, feeds)
-    store.replace("delivery_log", load.report(), unique_key=["feed", "batch_id"])
+def load_and_publish(store: TableStore, orders: DataFrame, lines: DataFrame, spend: DataFrame,
+                     customers: DataFrame, channels: DataFrame, state: FactState | None = None) -> StagedLoad:
+    """Stage the facts, publish them together, then log deliveries and quarantine rejects."""
+    load = stage_fact_load(store, orders, lines, spend, customers, channels, state)
+    store.commit(*load.staged)
+    store.append_replacing("delivery_log", load.report(), ["feed", "batch_id"])
+    write_quarantine(store, load, orders, lines, spend, customers)
     return load
 
 
+def _channels(store: TableStore, spend_feed: DataFrame) -> DataFrame:
+    write_channel_dimension(store, spend_feed)
+    return store.read("dim_channel")
+
+
+def _load_all(store: TableStore, feeds: Feeds) -> StagedLoad:
+    channels = _channels(store, feeds.spend)
+    return load_and_publish(store, feeds.orders, feeds.lines, feeds.spend, feeds.customers, channels)
+
+
 def load_facts(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Empty and reload the three facts from all deliveries; report each delivery's fate."""
     store = _store(spark, store_root, "load_facts")
-    _load_all(store, Feeds(spark, root))
-    return store.read("delivery_log")
+    load = _load_all(store, Feeds(spark, root))
+    return load.report()
 
 
 def upsert_fact_batches(spark: SparkSession, root: str, store_root: str | None = None,
@@ -172,20 +210,13 @@ def upsert_fact_batches(spark: SparkSession, root: str, store_root: str | None =
     """
     store = _store(spark, store_root, "upsert_fact_batches")
     feeds = Feeds(spark, root)
-    write_channel_dimension(store, feeds.spend)
-    channels = store.read("dim_channel")
+    channels = _channels(store, feeds.spend)
     upto = F.col("batch_id") <= cutoff
     if not store.exists("fact_orders"):
-        first = load_fact_feeds(
-            feeds.orders.where(upto), feeds.lines.where(upto), feeds.spend.where(upto), feeds.customers
-        )
-        write_facts(store, first, channels)
-    merged = load_fact_feeds(
-        feeds.orders.where(~upto), feeds.lines.where(~upto), feeds.spend.where(~upto), feeds.customers,
-        state=read_fact_state(store),
-    )
-    write_facts(store, merged, channels)
-    store.append_replacing("delivery_log", merged.report(), ["feed", "batch_id"])
+        load_and_publish(store, feeds.orders.where(upto), feeds.lines.where(upto), feeds.spend.where(upto),
+                         feeds.customers, channels)
+    load_and_publish(store, feeds.orders.where(~upto), feeds.lines.where(~upto), feeds.spend.where(~upto),
+                     feeds.customers, channels, state=read_fact_state(store))
     return store.read("fact_orders").select(*ORDER_COLUMNS)
 
 
@@ -221,20 +252,17 @@ def write_clustered_facts(spark: SparkSession, root: str, store_root: str | None
     product spreads over several files). Spend: sorted by day and channel.
     """
     store = _store(spark, store_root, "write_clustered_facts")
-    w = Warehouse(spark, root)
-    write_channel_dimension(store, w.feeds.spend)
-    channels = store.read("dim_channel")
-    tables = fact_tables(w.load, channels)
+    _load_all(store, Feeds(spark, root))
     orders = (
-        tables["fact_orders"]
+        store.read("fact_orders")
         .withColumn("order_month", month_of("order_ts"))
         .repartitionByRange("order_month", "customer_id", "order_ts")
         .sortWithinPartitions("order_month", "customer_id", "order_ts")
     )
-    lines = tables["fact_order_items"].repartitionByRange("product_id", "order_id").sortWithinPartitions(
+    lines = store.read("fact_order_items").repartitionByRange("product_id", "order_id").sortWithinPartitions(
         "product_id", "order_id"
     )
-    spend = tables["fact_marketing_spend"].repartitionByRange("day", "channel_id").sortWithinPartitions(
+    spend = store.read("fact_marketing_spend").repartitionByRange("day", "channel_id").sortWithinPartitions(
         "day", "channel_id"
     )
     staged = [
@@ -271,10 +299,8 @@ def load_warehouse(spark: SparkSession, root: str, store_root: str | None = None
     attempt(["dim_product"], lambda: store.replace("dim_product", w.products, unique_key=["product_id"]))
 
     def facts() -> None:
-        channels = store.read("dim_channel")
-        write_facts(store, w.load, channels)
-        write_quarantine(store, w.load, w.feeds)
-        store.replace("delivery_log", w.load.report(), unique_key=["feed", "batch_id"])
+        f = w.feeds
+        load_and_publish(store, f.orders, f.lines, f.spend, f.customers, store.read("dim_channel"))
 
     attempt(["fact_orders", "fact_order_items", "fact_marketing_spend"], facts)
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
@@ -283,9 +309,7 @@ def load_warehouse(spark: SparkSession, root: str, store_root: str | None = None
 def rejected_delivery_rows(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Write the quarantine of rejected deliveries and return it."""
     store = _store(spark, store_root, "rejected_delivery_rows")
-    feeds = Feeds(spark, root)
-    load = load_fact_feeds(feeds.orders, feeds.lines, feeds.spend, feeds.customers)
-    write_quarantine(store, load, feeds)
+    _load_all(store, Feeds(spark, root))
     return store.read("quarantine")
 
 

@@ -60,3 +60,35 @@ class Warehouse:
     def calendar(self, start: str | None = None, end: str | None = None) -> DataFrame:
         kwargs = {k: v for k, v in (("start", start), ("end", end)) if v}
         return conform.dim_date(self.spark, **kwargs)
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the star schema and the main derived relations to SQL as temp views.
+
+    Afterwards ``spark.sql("SELECT * FROM kpi_daily")`` and the like work; the
+    views are lazy, so nothing is computed until a query reads them.
+    """
+    from kpiwright.operators import cohorts, kpis
+
+    w = Warehouse(spark, root)
+    views = {
+        "dim_date": w.calendar(),
+        "dim_customer": w.customers,
+        "dim_channel": w.channels,
+        "dim_product": w.products,
+        "fact_orders": w.orders,
+        "fact_order_items": w.lines,
+        "fact_marketing_spend": w.spend,
+        "kpi_daily": kpis.kpi_daily(w.orders),
+        "cac_daily": kpis.cac_new_customers(w.orders, w.spend),
+        "kpi_cac_daily": kpis.kpi_cac_daily(w.orders, w.spend),
+        "daily_summary": kpis.daily_summary(w.orders, w.spend),
+        "customer_firsts": cohorts.customer_firsts(w.orders),
+        "customer_activity": cohorts.customer_activity(w.orders),
+        "retention_matrix": cohorts.retention_matrix(w.orders),
+        "ltv_cohort": cohorts.ltv_curve(w.orders),
+        "cohort_summary": cohorts.cohort_summary(w.orders),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return sorted(views)

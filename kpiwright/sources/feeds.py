@@ -78,3 +78,8 @@ class Feeds:
     @cached_property
     def events(self) -> DataFrame:
         return self.read("events")
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a header CSV export (one folder of part files), failing if it exists."""
+    df.write.mode("errorifexists").option("header", True).csv(path)

@@ -32,9 +32,7 @@ from kpiwright.operators.deliveries import (
     SPEND_FEED,
     FactState,
     broken_rules,
-    load_fact_feeds,
     record_key,
-    rejected_rows,
 )
 from kpiwright.schemas import FEEDS
 from kpiwright.sources.feeds import feed_path, read_feed
@@ -114,50 +112,35 @@ class DeliveryApplier:
             batch.unpersist()
 
     def apply(self, batch: DataFrame) -> None:
+        from kpiwright.plans.jobs import load_and_publish, write_channel_dimension
+
         spark, store = self.spark, self.store
         customers = read_feed(spark, self.root, "customer_feed")
-        empty = {n: spark.createDataFrame([], FEEDS[n]) for n in FACT_FEEDS}
-        rows = {n: (_feed_rows(batch, n) if n in self.feeds else empty[n]) for n in FACT_FEEDS}
+        rows = {
+            n: (_feed_rows(batch, n) if n in self.feeds else spark.createDataFrame([], FEEDS[n])) for n in FACT_FEEDS
+        }
         previous = _read_state(store, spark)
-        load = load_fact_feeds(rows[ORDER_FEED], rows[LINE_FEED], rows[SPEND_FEED], customers, previous)
+        if SPEND_FEED in self.feeds or not store.exists("dim_channel"):
+            write_channel_dimension(store, rows[SPEND_FEED])
+        load = load_and_publish(store, rows[ORDER_FEED], rows[LINE_FEED], rows[SPEND_FEED], customers,
+                                store.read("dim_channel"), previous)
         accepted_orders = rows[ORDER_FEED].join(
-            F.broadcast(load.orders.status.where(~F.col("rejected")).select("batch_id")), "batch_id", "left_semi"
+            F.broadcast(load.order_status.where(~F.col("rejected")).select("batch_id")), "batch_id", "left_semi"
         )
         accepted_spend = rows[SPEND_FEED].join(
-            F.broadcast(load.spend.status.where(~F.col("rejected")).select("batch_id")), "batch_id", "left_semi"
+            F.broadcast(load.spend_status.where(~F.col("rejected")).select("batch_id")), "batch_id", "left_semi"
         )
-        # Version folders never change once written, so this stays valid (and
-        # lazy) after the new facts are published below.
-        touched_df = _touched_days(previous, accepted_orders, accepted_spend)
-
-        staged = [store.stage("fact_orders", load.orders.current)]
-        if LINE_FEED in self.feeds:
-            staged.append(store.stage("fact_order_items", load.lines.current))
-        if SPEND_FEED in self.feeds:
-            staged.append(store.stage("fact_marketing_spend", load.spend.current))
-        store.commit(*staged)
-
-        quarantine = [rejected_rows(ORDER_FEED, rows[ORDER_FEED], load.orders.status, customers=customers)]
-        if LINE_FEED in self.feeds:
-            quarantine.append(rejected_rows(LINE_FEED, rows[LINE_FEED], load.lines.status,
-                                            order_loads=store.read("fact_orders")))
-        if SPEND_FEED in self.feeds:
-            quarantine.append(rejected_rows(SPEND_FEED, rows[SPEND_FEED], load.spend.status))
-        q = quarantine[0]
-        for extra in quarantine[1:]:
-            q = q.unionByName(extra)
-        store.append_replacing("quarantine", q, ["feed", "batch_id"])
-
-        orders = store.read("fact_orders").join(F.broadcast(touched_df),
-                                                day_of("order_ts") == touched_df["day"], "left_semi")
-        spend = (store.read("fact_marketing_spend").select("day", "channel_name", "spend")
-                 if store.exists("fact_marketing_spend")
-                 else spark.createDataFrame([], "day date, channel_name string, spend decimal(12,2)"))
-        spend = spend.join(F.broadcast(touched_df), "day", "left_semi")
+        # Version folders never change once written, so the previous state
+        # stays readable after the new facts are published.
+        touched = _touched_days(previous, accepted_orders, accepted_spend)
+        orders = store.read("fact_orders").join(F.broadcast(touched), day_of("order_ts") == touched["day"],
+                                                "left_semi")
+        spend = store.read("fact_marketing_spend").select("day", "channel_name", "spend")
+        spend = spend.join(F.broadcast(touched), "day", "left_semi")
         if "kpi_daily" in self.daily_tables:
-            _swap_days(store, "kpi_daily", kpis.kpi_daily(orders), touched_df)
+            _swap_days(store, "kpi_daily", kpis.kpi_daily(orders), touched)
         if "daily_summary" in self.daily_tables:
-            _swap_days(store, "daily_summary", kpis.daily_summary(orders, spend), touched_df)
+            _swap_days(store, "daily_summary", kpis.daily_summary(orders, spend), touched)
 
 
 def run_stream(spark: SparkSession, root: str, store_root: str, feeds: Sequence[str],
