@@ -153,7 +153,52 @@ def cohort_summary(orders: DataFrame, as_written: bool = False) -> DataFrame:
         "cohort_month", "m_offset", "active_customers", "total_revenue", "total_customers", "avg_ltv"
     )
     if as_written:
-        joined = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("total_customers").cast("int"))))
-        joined = joined.drop("_copy")
+        joined = repeat_rows(joined, "total_customers")
     return joined
 
+
+def repeat_rows(df: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
+    """Repeat each row ``times`` times, spreading large repeats over many tasks.
+
+    Rows are first exploded into chunks of at most ``chunk`` copies and the
+    chunks are redistributed, so a row repeated millions of times is written
+    by many tasks instead of one.
+    """
+    n = F.col(times).cast("long")
+    # sequence() counts down when its end is below its start: rows repeated 0 times get no chunk.
+    chunk_ids = F.when(n > 0, F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk).cast("long") - 1)).otherwise(
+        F.array().cast("array<bigint>")
+    )
+    chunks = df.withColumn("_chunk", F.explode(chunk_ids))
+    spread = chunks.repartition("_chunk", *[c for c in df.columns])
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
+    copies = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+    return copies.drop("_chunk", "_copy")
+
+
+
+def repeat_purchase_by_cohort(orders: DataFrame, windows: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
+    """How many of each cohort's customers came back, and how fast.
+
+    Per cohort month: customers, customers with orders on at least two
+    different days (``repeat_customers``) and their share, and for each
+    window ``w`` the customers whose second order day came within ``w`` days
+    of their first. Orders are rolled up to one row per customer and day
+    before the per-customer window, so a reseller with thousands of orders
+    adds one row per active day.
+    """
+    days = orders.groupBy("customer_id", F.to_date("order_ts").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("day").over(Window.partitionBy("customer_id"))
+    per_customer = (
+        days.withColumn("first_day", first)
+        .groupBy("customer_id", "first_day")
+        .agg(F.min(F.when(F.col("day") > F.col("first_day"), F.col("day"))).alias("second_day"))
+        .withColumn("gap", F.datediff("second_day", "first_day"))
+    )
+    aggs = [
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.count("second_day").cast("bigint").alias("repeat_customers"),
+    ]
+    aggs += [F.count_if(F.col("gap") <= w).cast("bigint").alias(f"repeat_within_{w}d") for w in windows]
+    out = per_customer.groupBy(F.trunc("first_day", "month").alias("cohort_month")).agg(*aggs)
+    return out.withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kpiwright.functions.columns import month_of
+from kpiwright.functions.joins import broadcast_if_small
 from kpiwright.operators import cohorts, conform, kpis, quality
 from kpiwright.operators.deliveries import (
     LINE_FEED,
@@ -148,7 +149,8 @@ def stage_fact_load(store: TableStore, orders: DataFrame, lines: DataFrame, spen
     fl, _ = stage("fact_order_items", apply_lines(lines, line_status, state.lines if state else None))
     ss_, spend_status = stage("spend_deliveries", spend_delivery_status(spend))
     current_spend = apply_spend(spend, spend_status, state.spend if state else None)
-    with_ids = current_spend.join(F.broadcast(channels.select("channel_id", "channel_name")), "channel_name", "left")
+    with_ids = current_spend.join(broadcast_if_small(channels.select("channel_id", "channel_name")), "channel_name",
+                                  "left")
     fs, _ = stage("fact_marketing_spend",
                   with_ids.select("day", "channel_id", "spend", "channel_name", "batch_id"))
     return StagedLoad([os_, fo, ls_, fl, ss_, fs], order_status, line_status, spend_status, fact_orders)

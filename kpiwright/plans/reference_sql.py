@@ -499,3 +499,16 @@ JOIN (SELECT range AS fold FROM range(60, (SELECT coalesce(max(n), 0) FROM numbe
   ON r.i BETWEEN e.fold - 60 AND e.fold + 13
 """
 ROW_RULE_COUNTS = "WITH " + ROW_RULE_FINDINGS_CTE + "SELECT feed, rule, count(*) AS violations FROM rule_rows GROUP BY 1, 2"
+REPEAT_PURCHASE_BY_COHORT = _with("""
+SELECT CAST(date_trunc('month', first_day) AS DATE) AS cohort_month, count(*) AS customers,
+       count(second_day) AS repeat_customers,
+       count(*) FILTER (WHERE second_day - first_day <= 30) AS repeat_within_30d,
+       count(*) FILTER (WHERE second_day - first_day <= 90) AS repeat_within_90d,
+       count(*) FILTER (WHERE second_day - first_day <= 365) AS repeat_within_365d,
+       count(second_day) / count(*) AS repeat_rate
+FROM (SELECT d.customer_id, f.first_day, min(d.day) FILTER (WHERE d.day > f.first_day) AS second_day
+      FROM (SELECT DISTINCT customer_id, CAST(order_ts AS DATE) AS day FROM cur_orders) d
+      JOIN firsts f USING (customer_id)
+      GROUP BY 1, 2)
+GROUP BY 1
+""")

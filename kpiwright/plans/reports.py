@@ -190,6 +190,10 @@ def ltv_curve(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.ltv_curve(Warehouse(spark, root).orders)
 
 
+def repeat_purchase_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.repeat_purchase_by_cohort(Warehouse(spark, root).orders)
+
+
 def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_summary(Warehouse(spark, root).orders)
 

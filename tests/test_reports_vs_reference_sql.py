@@ -57,6 +57,7 @@ CASES = {
     "conversion_daily": S.CONVERSION_DAILY,
     "channel_comparison": S.CHANNEL_COMPARISON,
     "late_arrivals_daily": S.LATE_ARRIVALS_DAILY,
+    "repeat_purchase_by_cohort": S.REPEAT_PURCHASE_BY_COHORT,
 }
 
 
