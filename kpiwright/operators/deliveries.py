@@ -219,7 +219,14 @@ def line_delivery_status(lines: DataFrame, order_loads: DataFrame) -> DataFrame:
     delivery that first loaded it; a line may only name an order loaded in
     its own delivery day or earlier.
     """
-    flagged = lines.select("batch_id", "order_id", "product_id", breaks_any_rule(LINE_FEED).alias("bad"))
+    # One shuffle by order_id serves all three steps below: both groupings
+    # contain order_id and the join is on it, so no further exchange of line
+    # rows is needed (line keys are nearly unique, so there is little to gain
+    # from combining them map-side first).
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    flagged = lines.select("batch_id", "order_id", "product_id", breaks_any_rule(LINE_FEED).alias("bad")).repartition(
+        partitions, "order_id"
+    )
     per_key = flagged.groupBy("batch_id", "order_id", "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.bool_or("bad").alias("bad")
     )
