@@ -191,22 +191,29 @@ def forecast_seasonal(split: DataFrame, keys: Sequence[str] = (), horizon: int =
 
 
 def forecast_arima(split: DataFrame, keys: Sequence[str] = (), horizon: int = 30, level: float = 0.95,
-                   order: tuple[int, int, int] = (5, 1, 1)) -> DataFrame:
+                   order: tuple[int, int, int] = (5, 1, 1), as_written: bool = False) -> DataFrame:
     """ARIMA forecast of each series from its training rows taken as evenly spaced.
 
     Step k is dated k days after the last training date; ``horizon`` rows per
     series, with a ``level`` band that never narrows as k grows.
+    ``as_written`` reproduces the legacy dating, which started the steps on
+    the last date of the whole series (test rows included), so without gaps
+    the dates run 13 days late and only one holdout day is scored.
     """
     original_keys = list(keys)
     split, keys = _keyed(split, keys)
     p, _, q = order
-    train = split.where(F.col("role") == "train").select(*keys, "ds", "y")
+    anchor = split.groupBy(*keys).agg(F.max("ds").alias("_last_ds"))
+    train = _join_on_keys(split.where(F.col("role") == "train").select(*keys, "ds", "y"), anchor, keys)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         days = _days(pdf["ds"])
         fc = fit_forecast_arima(pdf["y"].to_numpy(dtype=float), steps=horizon, p=p, q=q, level=level)
-        target = days.max() + np.arange(1, horizon + 1)
+        if as_written:
+            target = _days(pdf["_last_ds"]).max() + np.arange(0, horizon)
+        else:
+            target = days.max() + np.arange(1, horizon + 1)
         out = pd.DataFrame({"ds": _from_days(target), "yhat": fc.yhat, "yhat_lower": fc.lower,
                             "yhat_upper": fc.upper})
         return _with_keys(pdf, keys, out)
@@ -240,14 +247,15 @@ def forecast_accuracy(forecast: DataFrame, split: DataFrame, keys: Sequence[str]
 
 
 def forecast_with_scores(split: DataFrame, keys: Sequence[str] = (), horizon: int = 30,
-                         model: str = "seasonal", refit: bool = False) -> DataFrame:
+                         model: str = "seasonal", refit: bool = False, as_written: bool = False) -> DataFrame:
     """Split-fit-predict-score: every forecast row with its series' MAPE and SMAPE.
 
     By default the model is fitted once on the training rows and not refitted,
     so when the series has no gaps only ``horizon - 14`` forecast days lie
     beyond the data. ``refit=True`` scores the holdout fit but then refits on
-    all rows, so all ``horizon`` days lie in the future. The scores (one row
-    per series) are joined back on the keys.
+    all rows, so all ``horizon`` days lie in the future. ``model="arima"``
+    uses the ARIMA fallback (``as_written`` keeps its legacy dating). The
+    scores (one row per series) are joined back on the keys.
     """
     original_keys = list(keys)
     split, keys = _keyed(split, keys)
@@ -255,7 +263,7 @@ def forecast_with_scores(split: DataFrame, keys: Sequence[str] = (), horizon: in
     def fit(part: DataFrame) -> DataFrame:
         if model == "seasonal":
             return forecast_seasonal(part, keys, horizon)
-        return forecast_arima(part, keys, horizon)
+        return forecast_arima(part, keys, horizon, as_written=as_written)
 
     scored = fit(split)
     fc = fit(split.withColumn("role", F.lit("train"))) if refit else scored
@@ -268,12 +276,16 @@ def forecast_with_scores(split: DataFrame, keys: Sequence[str] = (), horizon: in
 FOLDS_PER_GROUP = 16
 
 
-def backtest_scores(folds: DataFrame, keys: Sequence[str] = (), mode: str = "additive") -> DataFrame:
+def backtest_scores(folds: DataFrame, keys: Sequence[str] = (), mode: str = "additive",
+                    as_written: bool = False) -> DataFrame:
     """Refit on every fold's training rows and score MAPE at its test dates.
 
     Folds travel to Python in groups of up to ``FOLDS_PER_GROUP`` consecutive
     folds of one series (at most 16 x 74 rows), which keeps the per-group
     overhead small while thousands of fits still spread over the cluster.
+    ``as_written`` reproduces the legacy pairing: the model predicts the next
+    calendar days after training and the predictions are matched to the test
+    rows by position, which differ when days are missing.
     """
     original_keys = list(keys)
     folds, keys = _keyed(folds, keys)
@@ -290,7 +302,8 @@ def backtest_scores(folds: DataFrame, keys: Sequence[str] = (), mode: str = "add
             here = fold_ids == fold
             tr, te = here & is_train, here & ~is_train
             model = fit_seasonal(days_all[tr], y_all[tr], mode=mode)
-            yhat, _, _ = model.predict(days_all[te])
+            at = days_all[tr].max() + np.arange(1, te.sum() + 1) if as_written else days_all[te]
+            yhat, _, _ = model.predict(at)
             out_folds.append(int(fold))
             out_mape.append(mape(y_all[te], yhat))
         return _with_keys(pdf, keys, pd.DataFrame({"fold": out_folds, "mape": out_mape}))
