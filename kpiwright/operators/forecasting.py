@@ -236,9 +236,11 @@ def forecast_accuracy(forecast: DataFrame, split: DataFrame, keys: Sequence[str]
     pairs = _join_on_keys(test, forecast.select(*keys, "ds", "yhat"), keys, extra=["ds"])
     ape = F.abs(F.col("y") - F.col("yhat")) / F.greatest(F.abs(F.col("y")), F.lit(EPS))
     sape = F.try_divide(2 * F.abs(F.col("yhat") - F.col("y")), F.abs(F.col("yhat")) + F.abs(F.col("y")))
-    scores = pairs.groupBy(*keys).agg(
-        F.avg(ape).alias("mape"), (F.avg(sape) * 100).alias("smape"), F.count(F.lit(1)).alias("pairs")
-    )
+    measures = [F.avg(ape).alias("mape"), (F.avg(sape) * 100).alias("smape"), F.count(F.lit(1)).alias("pairs")]
+    if not original_keys:
+        # A global aggregate always yields one row, even with no pairs at all.
+        return pairs.agg(*measures).select("mape", "smape", F.col("pairs").cast("bigint"))
+    scores = pairs.groupBy(*keys).agg(*measures)
     every = split.select(*keys).distinct()
     out = _join_on_keys(every, scores, keys, how="left").select(
         *keys, "mape", "smape", F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs")
@@ -318,13 +320,17 @@ def backtest_summary(scores: DataFrame, series: DataFrame, keys: Sequence[str] =
                      horizon: int = 14) -> DataFrame:
     """Per series: number of folds, mean MAPE and the MAPE of the latest fold."""
     original_keys = list(keys)
-    scores, keys = _keyed(scores, keys)
-    series, _ = _keyed(series, original_keys)
-    summary = scores.groupBy(*keys).agg(
+    measures = [
         F.count(F.lit(1)).cast("bigint").alias("folds"),
         F.avg("mape").alias("mape_mean"),
         F.max_by("mape", "fold").alias("mape_last"),
-    )
+    ]
+    if not original_keys:
+        # One series: a global aggregate gives exactly one row, 0 folds included.
+        return scores.agg(*measures)
+    scores, keys = _keyed(scores, keys)
+    series, _ = _keyed(series, original_keys)
+    summary = scores.groupBy(*keys).agg(*measures)
     every = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     out = _join_on_keys(every, summary, keys, how="left").select(
         *keys,

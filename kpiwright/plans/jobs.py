@@ -129,31 +129,40 @@ class StagedLoad:
 
 
 def stage_fact_load(store: TableStore, orders: DataFrame, lines: DataFrame, spend: DataFrame,
-                    customers: DataFrame, channels: DataFrame, state: FactState | None = None) -> StagedLoad:
+                    customers: DataFrame, channels: DataFrame, state: FactState | None = None,
+                    feeds: tuple[str, ...] = (ORDER_FEED, LINE_FEED, SPEND_FEED)) -> StagedLoad:
     """Apply deliveries step by step, writing each step once and reading it back.
 
     Order verdicts, then orders, then line verdicts (which need the loaded
     orders), then lines, then spend. Each written step cuts the lineage, so
     no verdict is recomputed for later steps; nothing is published until
-    :meth:`TableStore.commit` is called on ``staged``.
+    :meth:`TableStore.commit` is called on ``staged``. Feeds not listed in
+    ``feeds`` are left as they are (their verdicts are empty).
     """
     spark = store.spark
+    staged: list[Staged] = []
 
-    def stage(name: str, df: DataFrame) -> tuple[Staged, DataFrame]:
+    def stage(name: str, df: DataFrame) -> DataFrame:
         st = store.stage(name, df)
-        return st, spark.read.parquet(st.path)
-
-    os_, order_status = stage("order_deliveries", order_delivery_status(orders, customers))
-    fo, fact_orders = stage("fact_orders", apply_orders(orders, order_status, state.orders if state else None))
-    ls_, line_status = stage("line_deliveries", line_delivery_status(lines, fact_orders))
-    fl, _ = stage("fact_order_items", apply_lines(lines, line_status, state.lines if state else None))
-    ss_, spend_status = stage("spend_deliveries", spend_delivery_status(spend))
-    current_spend = apply_spend(spend, spend_status, state.spend if state else None)
-    with_ids = current_spend.join(broadcast_if_small(channels.select("channel_id", "channel_name")), "channel_name",
-                                  "left")
-    fs, _ = stage("fact_marketing_spend",
-                  with_ids.select("day", "channel_id", "spend", "channel_name", "batch_id"))
-    return StagedLoad([os_, fo, ls_, fl, ss_, fs], order_status, line_status, spend_status, fact_orders)
+        staged.append(st)
+        return spark.read.parquet(st.path)
+
+    def no_verdicts() -> DataFrame:
+        return spark.createDataFrame([], "batch_id bigint, rows bigint, rejected boolean")
+
+    order_status = stage("order_deliveries", order_delivery_status(orders, customers))
+    fact_orders = stage("fact_orders", apply_orders(orders, order_status, state.orders if state else None))
+    line_status = spend_status = no_verdicts()
+    if LINE_FEED in feeds:
+        line_status = stage("line_deliveries", line_delivery_status(lines, fact_orders))
+        stage("fact_order_items", apply_lines(lines, line_status, state.lines if state else None))
+    if SPEND_FEED in feeds:
+        spend_status = stage("spend_deliveries", spend_delivery_status(spend))
+        current_spend = apply_spend(spend, spend_status, state.spend if state else None)
+        with_ids = current_spend.join(broadcast_if_small(channels.select("channel_id", "channel_name")),
+                                      "channel_name", "left")
+        stage("fact_marketing_spend", with_ids.select("day", "channel_id", "spend", "channel_name", "batch_id"))
+    return StagedLoad(staged, order_status, line_status, spend_status, fact_orders)
 
 
 def read_fact_state(store: TableStore) -> FactState:
@@ -176,9 +185,10 @@ def write_quarantine(store: TableStore, load: StagedLoad, orders: DataFrame, lin
 
 
 def load_and_publish(store: TableStore, orders: DataFrame, lines: DataFrame, spend: DataFrame,
-                     customers: DataFrame, channels: DataFrame, state: FactState | None = None) -> StagedLoad:
+                     customers: DataFrame, channels: DataFrame, state: FactState | None = None,
+                     feeds: tuple[str, ...] = (ORDER_FEED, LINE_FEED, SPEND_FEED)) -> StagedLoad:
     """Stage the facts, publish them together, then log deliveries and quarantine rejects."""
-    load = stage_fact_load(store, orders, lines, spend, customers, channels, state)
+    load = stage_fact_load(store, orders, lines, spend, customers, channels, state, feeds)
     store.commit(*load.staged)
     store.append_replacing("delivery_log", load.report(), ["feed", "batch_id"])
     write_quarantine(store, load, orders, lines, spend, customers)
@@ -309,9 +319,31 @@ def load_warehouse(spark: SparkSession, root: str, store_root: str | None = None
 
 
 def rejected_delivery_rows(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Write the quarantine of rejected deliveries and return it."""
+    """Write the quarantine of rejected deliveries (with the verdicts) and return it.
+
+    Only the delivery verdicts are written besides the quarantine; the facts
+    themselves are not needed for it.
+    """
     store = _store(spark, store_root, "rejected_delivery_rows")
-    _load_all(store, Feeds(spark, root))
+    f = Feeds(spark, root)
+    staged = []
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        st = store.stage(name, df)
+        staged.append(st)
+        return spark.read.parquet(st.path)
+
+    order_status = stage("order_deliveries", order_delivery_status(f.orders, f.customers))
+    order_loads = apply_orders(f.orders, order_status)
+    line_status = stage("line_deliveries", line_delivery_status(f.lines, order_loads))
+    spend_status = stage("spend_deliveries", spend_delivery_status(f.spend))
+    store.commit(*staged)
+    rows = (
+        rejected_rows(ORDER_FEED, f.orders, order_status, customers=f.customers)
+        .unionByName(rejected_rows(LINE_FEED, f.lines, line_status, order_loads=order_loads))
+        .unionByName(rejected_rows(SPEND_FEED, f.spend, spend_status))
+    )
+    store.append_replacing("quarantine", rows, ["feed", "batch_id"])
     return store.read("quarantine")
 
 

@@ -120,10 +120,13 @@ class DeliveryApplier:
             n: (_feed_rows(batch, n) if n in self.feeds else spark.createDataFrame([], FEEDS[n])) for n in FACT_FEEDS
         }
         previous = _read_state(store, spark)
-        if SPEND_FEED in self.feeds or not store.exists("dim_channel"):
+        if SPEND_FEED in self.feeds:
             write_channel_dimension(store, rows[SPEND_FEED])
+            channels = store.read("dim_channel")
+        else:
+            channels = spark.createDataFrame([], "channel_id bigint, channel_name string")
         load = load_and_publish(store, rows[ORDER_FEED], rows[LINE_FEED], rows[SPEND_FEED], customers,
-                                store.read("dim_channel"), previous)
+                                channels, previous, self.feeds)
         accepted_orders = rows[ORDER_FEED].join(
             F.broadcast(load.order_status.where(~F.col("rejected")).select("batch_id")), "batch_id", "left_semi"
         )
@@ -135,7 +138,10 @@ class DeliveryApplier:
         touched = _touched_days(previous, accepted_orders, accepted_spend)
         orders = store.read("fact_orders").join(F.broadcast(touched), day_of("order_ts") == touched["day"],
                                                 "left_semi")
-        spend = store.read("fact_marketing_spend").select("day", "channel_name", "spend")
+        if store.exists("fact_marketing_spend"):
+            spend = store.read("fact_marketing_spend").select("day", "channel_name", "spend")
+        else:
+            spend = spark.createDataFrame([], "day date, channel_name string, spend decimal(12,2)")
         spend = spend.join(F.broadcast(touched), "day", "left_semi")
         if "kpi_daily" in self.daily_tables:
             _swap_days(store, "kpi_daily", kpis.kpi_daily(orders), touched)
