@@ -9,7 +9,8 @@ them. Two model families:
   plus (additive) Fourier terms for yearly and weekly seasonality, fitted by
   penalised least squares. Priors become ridge penalties (changepoint scale
   0.05, seasonality scale 10); in multiplicative mode trend and seasonality
-  are fitted alternately. Bands come from the empirical quantiles of the
+  are fitted alternately. Optionally each day is weighted by its inverse
+  size, so the fit minimises relative errors. Bands come from the empirical quantiles of the
   training residuals, widened with the distance past the last training day,
   so results repeat exactly run to run.
 * ARIMA(p, 1, q) without drift, estimated in the manner of Hannan and
@@ -101,8 +102,14 @@ def fit_seasonal(
     changepoint_prior: float = 0.05,
     seasonality_prior: float = 10.0,
     iterations: int = 15,
+    weighting: str | None = None,
 ) -> SeasonalModel:
-    """Fit the seasonal model to one series (days need not be consecutive)."""
+    """Fit the seasonal model to one series (days need not be consecutive).
+
+    ``weighting="relative"`` weights each day by the inverse of its squared
+    size, so the fit minimises relative rather than absolute errors; that
+    suits scores such as MAPE on sparse, skewed series.
+    """
     days = np.asarray(days, dtype=float)
     y = np.asarray(y, dtype=float)
     n = len(y)
@@ -118,6 +125,12 @@ def fit_seasonal(
     day0, span = days[0], max(days[-1] - days[0], 1.0)
     y_scale = float(np.max(np.abs(y))) or 1.0
     ys = y / y_scale
+    if weighting == "relative":
+        floor = max(float(np.median(np.abs(ys))) * 0.1, 1e-6)
+        root_w = 1.0 / np.maximum(np.abs(ys), floor)
+        root_w = root_w / np.sqrt(np.mean(root_w**2))
+    else:
+        root_w = np.ones(n)
     # Seasonal terms need enough history to be identified: a yearly term
     # needs two years and a weekly one two weeks; shorter spans keep the
     # term but shrink it hard, so it cannot extrapolate wildly.
@@ -137,24 +150,25 @@ def fit_seasonal(
         trend_pen = np.concatenate([[1e-8, 1e-8], np.full(len(cps), s2 / changepoint_prior**2)])
         return trend_pen, s2 / season_prior**2
 
+    rw = root_w[:, None]
     if mode == "additive":
         for _ in range(3):
             tp, sp = penalties(sigma2)
-            coef = _ridge(np.hstack([a, x]), ys, np.concatenate([tp, sp]))
+            coef = _ridge(rw * np.hstack([a, x]), root_w * ys, np.concatenate([tp, sp]))
             theta, beta = coef[: a.shape[1]], coef[a.shape[1]:]
-            resid = ys - a @ theta - x @ beta
+            resid = root_w * (ys - a @ theta - x @ beta)
             sigma2 = max(float(np.mean(resid**2)), 1e-8)
     else:
         tp, sp = penalties(sigma2)
-        theta = _ridge(a, ys, tp)
+        theta = _ridge(rw * a, root_w * ys, tp)
         beta = np.zeros(x.shape[1])
         for _ in range(iterations):
             tp, sp = penalties(sigma2)
             g = a @ theta
-            beta = _ridge(g[:, None] * x, ys - g, sp)
+            beta = _ridge(rw * (g[:, None] * x), root_w * (ys - g), sp)
             s = x @ beta
-            theta = _ridge((1.0 + s)[:, None] * a, ys, tp)
-            resid = ys - (a @ theta) * (1.0 + s)
+            theta = _ridge(rw * ((1.0 + s)[:, None] * a), root_w * ys, tp)
+            resid = root_w * (ys - (a @ theta) * (1.0 + s))
             sigma2 = max(float(np.mean(resid**2)), 1e-8)
     model.trend, model.season = theta, beta
     fitted, _, _ = model.predict(days)

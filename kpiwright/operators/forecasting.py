@@ -167,12 +167,15 @@ def _with_keys(pdf_in: pd.DataFrame, keys: Sequence[str], out: pd.DataFrame) ->
 
 
 def forecast_seasonal(split: DataFrame, keys: Sequence[str] = (), horizon: int = 30,
-                      mode: str = "multiplicative", level: float = 0.9) -> DataFrame:
+                      mode: str = "multiplicative", level: float = 0.9,
+                      weighting: str | None = "relative") -> DataFrame:
     """Fit the seasonal model to each series' training rows; predict history plus ``horizon`` days.
 
     One row per training date and per each of the ``horizon`` days after the
     last training date, with a ``level`` predictive band. A series with fewer
-    than 15 training rows gets a flat forecast at its mean.
+    than 15 training rows gets a flat forecast at its mean. By default the fit
+    minimises relative errors (``weighting="relative"``), matching the MAPE
+    the forecasts are scored with; ``None`` gives plain least squares.
     """
     original_keys = list(keys)
     split, keys = _keyed(split, keys)
@@ -180,7 +183,7 @@ def forecast_seasonal(split: DataFrame, keys: Sequence[str] = (), horizon: int =
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         days = _days(pdf["ds"])
-        model = fit_seasonal(days, pdf["y"].to_numpy(dtype=float), mode=mode, level=level)
+        model = fit_seasonal(days, pdf["y"].to_numpy(dtype=float), mode=mode, level=level, weighting=weighting)
         target = np.concatenate([np.sort(days), days.max() + np.arange(1, horizon + 1)]) if len(days) else days
         yhat, lower, upper = model.predict(target)
         out = pd.DataFrame({"ds": _from_days(target), "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper})
@@ -279,7 +282,7 @@ FOLDS_PER_GROUP = 16
 
 
 def backtest_scores(folds: DataFrame, keys: Sequence[str] = (), mode: str = "additive",
-                    as_written: bool = False) -> DataFrame:
+                    as_written: bool = False, weighting: str | None = "relative") -> DataFrame:
     """Refit on every fold's training rows and score MAPE at its test dates.
 
     Folds travel to Python in groups of up to ``FOLDS_PER_GROUP`` consecutive
@@ -303,7 +306,7 @@ def backtest_scores(folds: DataFrame, keys: Sequence[str] = (), mode: str = "add
         for fold in np.unique(fold_ids):
             here = fold_ids == fold
             tr, te = here & is_train, here & ~is_train
-            model = fit_seasonal(days_all[tr], y_all[tr], mode=mode)
+            model = fit_seasonal(days_all[tr], y_all[tr], mode=mode, weighting=weighting)
             at = days_all[tr].max() + np.arange(1, te.sum() + 1) if as_written else days_all[te]
             yhat, _, _ = model.predict(at)
             out_folds.append(int(fold))

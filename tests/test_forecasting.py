@@ -34,8 +34,9 @@ def _mape(y, yhat):
     return float(np.mean(np.abs(y - yhat) / np.maximum(np.abs(y), 2.0**-52)))
 
 
-def test_seasonal_forecast_laws(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.001", "odd"])
+def test_seasonal_forecast_laws(spark, scale):
+    root = data_dir(scale)
     split = FC.holdout_split(spark, root).toPandas().sort_values("ds").reset_index(drop=True)
     out = FC.forecast_seasonal(spark, root).toPandas()
     dates = FC.future_dates(spark, root).toPandas()
@@ -67,8 +68,9 @@ def test_arima_forecast_laws(spark):
     assert _mape(pairs["y"], pairs["yhat"]) <= 1.5 * _mape(pairs["y"], np.full(len(pairs), last_y))
 
 
-def test_backtest_laws(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.001"])
+def test_backtest_laws(spark, scale):
+    root = data_dir(scale)
     folds = FC.backtest_folds(spark, root)
     scores = FC.backtest_scores(spark, root).toPandas()
     fold_ids = {r[0] for r in folds.select("fold").distinct().collect()}
