@@ -132,12 +132,14 @@ def fit_seasonal(
     else:
         root_w = np.ones(n)
     # Seasonal terms need enough history to be identified: a yearly term
-    # needs two years and a weekly one two weeks; shorter spans keep the
-    # term but shrink it hard, so it cannot extrapolate wildly.
-    year_prior = seasonality_prior if span >= 2 * 365 else 0.01
-    week_prior = seasonality_prior if span >= 14 else 0.01
+    # needs two years and a weekly one two weeks, each with at least three
+    # points per coefficient; otherwise the term stays but is shrunk hard, so
+    # it cannot extrapolate wildly. Changepoints likewise get at least three
+    # points each.
+    year_prior = seasonality_prior if span >= 2 * 365 and n >= 6 * yearly_order else 0.01
+    week_prior = seasonality_prior if span >= 14 and n >= 6 * weekly_order else 0.01
     hist = days[: max(int(np.ceil(changepoint_range * n)), 1)]
-    k = min(n_changepoints, max(len(hist) - 1, 0))
+    k = min(n_changepoints, max(len(hist) // 3, 0))
     cps = (np.unique(hist[np.linspace(0, len(hist) - 1, k + 1).round().astype(int)[1:]]) - day0) / span if k else np.zeros(0)
     model = SeasonalModel(mode, day0, span, y_scale, cps, np.zeros(2 + len(cps)), np.zeros(0),
                           yearly_order, weekly_order, 0.0, 0.0, float(days[-1]), n)
@@ -249,3 +251,46 @@ def mape(y: np.ndarray, yhat: np.ndarray) -> float:
     if len(y) == 0:
         return float("nan")
     return float(np.mean(np.abs(y - yhat) / np.maximum(np.abs(y), EPS)))
+
+
+def _relative_level(y: np.ndarray) -> float:
+    """The constant with the smallest mean relative error: a median weighted by 1/|y|."""
+    order = np.argsort(y)
+    ys = y[order]
+    w = 1.0 / np.maximum(np.abs(ys), EPS)
+    cum = np.cumsum(w)
+    return float(ys[np.searchsorted(cum, cum[-1] / 2.0)])
+
+
+def _level_model(days: np.ndarray, y: np.ndarray, level: float, mode: str) -> SeasonalModel:
+    tail = (1.0 - level) / 2.0
+    flat = _relative_level(y)
+    lo, hi = np.quantile(y - flat, [tail, 1.0 - tail])
+    return SeasonalModel(mode, 0.0, 1.0, 1.0, np.zeros(0), np.zeros(0), np.zeros(0), 0, 0,
+                         min(float(lo), 0.0), max(float(hi), 0.0), float(days.max()), len(y), flat=flat)
+
+
+def fit_seasonal_selected(days: np.ndarray, y: np.ndarray, holdout: int = 14, **kwargs) -> SeasonalModel:
+    """Fit the seasonal model, or a flat level where the training rows say it forecasts better.
+
+    The last ``holdout`` training rows are held back, both candidates are
+    fitted on the rest and compared by MAPE on the held-back rows; the winner
+    is refitted on all training rows. Sparse or erratic series thus get a
+    steady forecast instead of an extrapolated trend. Only training rows are
+    used for the choice.
+    """
+    days = np.asarray(days, dtype=float)
+    y = np.asarray(y, dtype=float)
+    level = kwargs.get("level", 0.9)
+    mode = kwargs.get("mode", "multiplicative")
+    if len(y) < MIN_FIT_ROWS:
+        return fit_seasonal(days, y, **kwargs)
+    holdout = min(holdout, len(y) // 3)
+    order = np.argsort(days)
+    days, y = days[order], y[order]
+    inner_days, inner_y = days[:-holdout], y[:-holdout]
+    full, _, _ = fit_seasonal(inner_days, inner_y, **kwargs).predict(days[-holdout:])
+    flat = _relative_level(inner_y)
+    if mape(y[-holdout:], np.full(holdout, flat)) < mape(y[-holdout:], full):
+        return _level_model(days, y, level, mode)
+    return fit_seasonal(days, y, **kwargs)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, StructType
 
-from kpiwright.operators.forecast_models import EPS, fit_forecast_arima, fit_seasonal, mape
+from kpiwright.operators.forecast_models import EPS, fit_forecast_arima, fit_seasonal, fit_seasonal_selected, mape
 from kpiwright.session import ship_package
 
 EPOCH = pd.Timestamp("1970-01-01")
@@ -175,7 +175,9 @@ def forecast_seasonal(split: DataFrame, keys: Sequence[str] = (), horizon: int =
     last training date, with a ``level`` predictive band. A series with fewer
     than 15 training rows gets a flat forecast at its mean. By default the fit
     minimises relative errors (``weighting="relative"``), matching the MAPE
-    the forecasts are scored with; ``None`` gives plain least squares.
+    the forecasts are scored with; ``None`` gives plain least squares. Where
+    the series' own last training weeks show that a flat level forecasts
+    better than the trend model, the flat level is used.
     """
     original_keys = list(keys)
     split, keys = _keyed(split, keys)
@@ -183,7 +185,8 @@ def forecast_seasonal(split: DataFrame, keys: Sequence[str] = (), horizon: int =
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         days = _days(pdf["ds"])
-        model = fit_seasonal(days, pdf["y"].to_numpy(dtype=float), mode=mode, level=level, weighting=weighting)
+        model = fit_seasonal_selected(days, pdf["y"].to_numpy(dtype=float), mode=mode, level=level,
+                                      weighting=weighting)
         target = np.concatenate([np.sort(days), days.max() + np.arange(1, horizon + 1)]) if len(days) else days
         yhat, lower, upper = model.predict(target)
         out = pd.DataFrame({"ds": _from_days(target), "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper})

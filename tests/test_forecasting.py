@@ -128,3 +128,33 @@ def test_arima_recovers_random_walk_level():
     fcst = fit_forecast_arima(y, steps=10)
     assert abs(fcst.yhat[0] - y[-1]) < 5
     assert np.all(np.diff(fcst.upper - fcst.lower) >= -1e-9)
+
+
+def _per_series_law_failures(split, out, key):
+    failures = []
+    for k, g in split.groupby(key, dropna=False):
+        g = g.sort_values("ds").reset_index(drop=True)
+        o = out[out[key].isna()] if k is None or k != k else out[out[key] == k]
+        train, test = g[g["role"] == "train"], g[g["role"] == "test"]
+        if len(train) < 15:
+            continue
+        m = train.merge(o, on="ds")
+        inside = ((m["y"] >= m["yhat_lower"]) & (m["y"] <= m["yhat_upper"])).mean()
+        mt = test.merge(o, on="ds")
+        naive = g["y"].shift(7)[test.index]
+        if not 0.75 <= inside <= 0.99 or _mape(mt["y"], mt["yhat"]) > 1.2 * _mape(test["y"], naive):
+            failures.append(k)
+    return failures
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_country_forecasts_hold_the_laws_per_series(spark, scale):
+    from kpiwright.operators import kpis
+    from kpiwright.plans.model import Warehouse
+
+    w = Warehouse(spark, data_dir(scale))
+    series = fc.to_series(kpis.kpi_daily_by(w.orders, w.customers, "country"), "day", "revenue", ["country"])
+    split = fc.holdout_split(series, ["country"])
+    out = fc.forecast_with_scores(split, ["country"]).toPandas()
+    assert _per_series_law_failures(split.toPandas(), out, "country") == []
+    assert out.groupby("country", dropna=False)["mape"].nunique(dropna=False).max() == 1
