@@ -17,11 +17,18 @@ from kpiwright.sources.feeds import Feeds
 
 
 class Warehouse:
-    """Star schema over the feeds found under ``root``."""
+    """Star schema over the feeds found under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``store_root`` (a store that a load job has published facts to), the
+    facts are read from there instead of being rebuilt from the deliveries:
+    the production pattern is one load per delivery day and any number of
+    reports over the published facts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, store_root: str | None = None):
         self.spark = spark
         self.feeds = Feeds(spark, root)
+        self.store_root = store_root
 
     @cached_property
     def load(self) -> FactLoad:
@@ -29,20 +36,30 @@ class Warehouse:
         f = self.feeds
         return load_fact_feeds(f.orders, f.lines, f.spend, f.customers)
 
+    def _stored(self, name: str) -> DataFrame | None:
+        if not self.store_root:
+            return None
+        from kpiwright.sources.store import TableStore
+
+        return TableStore(self.spark, self.store_root).read(name)
+
     @property
     def orders(self) -> DataFrame:
         """Current order facts: one row per order, net = gross - discount."""
-        return current_orders(self.load.orders.current)
+        stored = self._stored("fact_orders")
+        return current_orders(stored if stored is not None else self.load.orders.current)
 
     @property
     def lines(self) -> DataFrame:
         """Current order-line facts: one row per (order_id, product_id)."""
-        return current_lines(self.load.lines.current)
+        stored = self._stored("fact_order_items")
+        return current_lines(stored if stored is not None else self.load.lines.current)
 
     @property
     def spend(self) -> DataFrame:
         """Current spend facts: one row per (day, channel_name)."""
-        return current_spend(self.load.spend.current)
+        stored = self._stored("fact_marketing_spend")
+        return current_spend(stored if stored is not None else self.load.spend.current)
 
     @property
     def customers(self) -> DataFrame:

@@ -1,7 +1,9 @@
 """Reports over the warehouse, each a function of (spark, feeds folder).
 
 Every function reads the raw feeds under ``root``, derives the current facts
-and returns a lazy DataFrame; nothing is collected to the driver.
+and returns a lazy DataFrame; nothing is collected to the driver. Given
+``store_root`` (where a load job published the facts), reports that need the
+current facts read them from there instead of re-applying the deliveries.
 """
 
 from __future__ import annotations
@@ -16,16 +18,16 @@ from kpiwright.plans.model import Warehouse
 # ------------------------------------------------------------------ dimensions
 
 
-def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).customers
+def customer_dimension(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return Warehouse(spark, root, store_root).customers
 
 
-def channel_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).channels
+def channel_dimension(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return Warehouse(spark, root, store_root).channels
 
 
-def product_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).products
+def product_dimension(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return Warehouse(spark, root, store_root).products
 
 
 def customers_inserted_after(spark: SparkSession, root: str, split: str = "2023-01-01") -> DataFrame:
@@ -33,41 +35,41 @@ def customers_inserted_after(spark: SparkSession, root: str, split: str = "2023-
 
     Existing customers keep their row even if the batch has newer versions.
     """
-    feed = Warehouse(spark, root).feeds.customers
+    feed = Warehouse(spark, root, store_root).feeds.customers
     cut = F.lit(split).cast("timestamp_ntz")
     target = conform.dim_customer(feed.where(F.col("updated_at") < cut))
     return conform.insert_missing_customers(target, feed.where(F.col("updated_at") >= cut))
 
 
 def customers_with_backfilled_hash(spark: SparkSession, root: str, salt: str = "dw-salt") -> DataFrame:
-    return conform.backfill_email_hash(Warehouse(spark, root).customers, salt)
+    return conform.backfill_email_hash(Warehouse(spark, root, store_root).customers, salt)
 
 
 # ----------------------------------------------------------------------- facts
 
 
-def current_orders(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).orders
+def current_orders(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return Warehouse(spark, root, store_root).orders
 
 
-def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).lines
+def current_order_lines(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return Warehouse(spark, root, store_root).lines
 
 
-def current_spend(spark: SparkSession, root: str) -> DataFrame:
+def current_spend(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Current spend with the channel id of each name."""
-    w = Warehouse(spark, root)
+    w = Warehouse(spark, root, store_root)
     return w.spend.join(w.channels, "channel_name").select("day", "channel_id", "channel_name", "spend")
 
 
-def delivery_report(spark: SparkSession, root: str) -> DataFrame:
+def delivery_report(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Fate of every delivery of the three fact feeds: rows and loaded/rejected."""
-    return Warehouse(spark, root).load.report()
+    return Warehouse(spark, root, store_root).load.report()
 
 
-def rejected_delivery_rows(spark: SparkSession, root: str) -> DataFrame:
+def rejected_delivery_rows(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Every raw row of a rejected delivery with the rules it breaks."""
-    w = Warehouse(spark, root)
+    w = Warehouse(spark, root, store_root)
     load, f = w.load, w.feeds
     parts = [
         rejected_rows(ORDER_FEED, f.orders, load.orders.status, customers=f.customers),
@@ -80,187 +82,187 @@ def rejected_delivery_rows(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------------ KPIs
 
 
-def kpi_daily(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.kpi_daily(Warehouse(spark, root).orders)
+def kpi_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return kpis.kpi_daily(Warehouse(spark, root, store_root).orders)
 
 
-def kpi_daily_by_country(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def kpi_daily_by_country(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return kpis.kpi_daily_by(w.orders, w.customers, "country")
 
 
-def approx_kpi_daily(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.approx_kpi_daily(Warehouse(spark, root).orders)
+def approx_kpi_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return kpis.approx_kpi_daily(Warehouse(spark, root, store_root).orders)
 
 
-def cac_new_customers(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def cac_new_customers(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return kpis.cac_new_customers(w.orders, w.spend)
 
 
-def cac_new_customers_as_written(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def cac_new_customers_as_written(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return kpis.cac_new_customers(w.orders, w.spend, as_written=True)
 
 
-def cac_active_customers(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def cac_active_customers(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return kpis.cac_active_customers(w.orders, w.spend)
 
 
-def cac_active_customers_as_written(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def cac_active_customers_as_written(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return kpis.cac_active_customers(w.orders, w.spend, as_written=True)
 
 
-def kpi_cac_daily(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def kpi_cac_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return kpis.kpi_cac_daily(w.orders, w.spend)
 
 
-def daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def daily_summary(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return kpis.daily_summary(w.orders, w.spend)
 
 
-def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def monthly_kpis(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return kpis.monthly_kpis(w.orders, w.spend)
 
 
-def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.new_vs_returning_daily(Warehouse(spark, root).orders)
+def new_vs_returning_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return kpis.new_vs_returning_daily(Warehouse(spark, root, store_root).orders)
 
 
-def roi_daily(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def roi_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return kpis.roi_daily(w.orders, w.spend)
 
 
-def kpi_trends(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.kpi_trends(daily_summary(spark, root))
+def kpi_trends(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return kpis.kpi_trends(daily_summary(spark, root, store_root))
 
 
 # --------------------------------------------------------------------- cohorts
 
 
-def customer_firsts(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.customer_firsts(Warehouse(spark, root).orders)
+def customer_firsts(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.customer_firsts(Warehouse(spark, root, store_root).orders)
 
 
-def customer_activity(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.customer_activity(Warehouse(spark, root).orders)
+def customer_activity(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.customer_activity(Warehouse(spark, root, store_root).orders)
 
 
-def ltv_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.ltv_monthly(Warehouse(spark, root).orders)
+def ltv_monthly(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.ltv_monthly(Warehouse(spark, root, store_root).orders)
 
 
-def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.customer_ltv(Warehouse(spark, root).orders)
+def customer_ltv(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.customer_ltv(Warehouse(spark, root, store_root).orders)
 
 
-def retention_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.retention_matrix(Warehouse(spark, root).orders)
+def retention_matrix(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.retention_matrix(Warehouse(spark, root, store_root).orders)
 
 
-def retention_matrix_as_written(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.retention_matrix(Warehouse(spark, root).orders, as_written=True)
+def retention_matrix_as_written(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.retention_matrix(Warehouse(spark, root, store_root).orders, as_written=True)
 
 
-def retention_by_country(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def retention_by_country(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return cohorts.retention_matrix(w.orders, by=w.customers, by_column="country")
 
 
-def approx_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.approx_retention_matrix(Warehouse(spark, root).orders)
+def approx_retention_matrix(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.approx_retention_matrix(Warehouse(spark, root, store_root).orders)
 
 
-def cohort_ltv(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_ltv(Warehouse(spark, root).orders)
+def cohort_ltv(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.cohort_ltv(Warehouse(spark, root, store_root).orders)
 
 
-def cohort_ltv_by_country(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def cohort_ltv_by_country(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return cohorts.cohort_ltv(w.orders, by=w.customers, by_column="country")
 
 
-def ltv_curve(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.ltv_curve(Warehouse(spark, root).orders)
+def ltv_curve(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.ltv_curve(Warehouse(spark, root, store_root).orders)
 
 
-def repeat_purchase_by_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.repeat_purchase_by_cohort(Warehouse(spark, root).orders)
+def repeat_purchase_by_cohort(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.repeat_purchase_by_cohort(Warehouse(spark, root, store_root).orders)
 
 
-def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_summary(Warehouse(spark, root).orders)
+def cohort_summary(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.cohort_summary(Warehouse(spark, root, store_root).orders)
 
 
-def cohort_summary_as_written(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_summary(Warehouse(spark, root).orders, as_written=True)
+def cohort_summary_as_written(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return cohorts.cohort_summary(Warehouse(spark, root, store_root).orders, as_written=True)
 
 
 # ----------------------------------------------------------------------- sales
 
 
-def category_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def category_revenue_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return sales.category_revenue_daily(w.lines, w.orders, w.feeds.products)
 
 
-def product_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def product_monthly_sales(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return sales.product_monthly_sales(w.lines, w.orders)
 
 
-def top_products_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return sales.top_products_monthly(product_monthly_sales(spark, root))
+def top_products_monthly(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return sales.top_products_monthly(product_monthly_sales(spark, root, store_root))
 
 
-def order_value_quantiles_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return insights.order_value_quantiles_monthly(Warehouse(spark, root).orders)
+def order_value_quantiles_monthly(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return insights.order_value_quantiles_monthly(Warehouse(spark, root, store_root).orders)
 
 
 # --------------------------------------------------------------------- quality
 
 
-def check_order_totals(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def check_order_totals(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     return quality.check_order_totals(w.orders, w.lines)
 
 
-def check_orphan_orders(spark: SparkSession, root: str) -> DataFrame:
-    f = Warehouse(spark, root).feeds
+def check_orphan_orders(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    f = Warehouse(spark, root, store_root).feeds
     return quality.check_orphan_orders(f.orders, f.customers)
 
 
-def check_orphan_lines(spark: SparkSession, root: str) -> DataFrame:
-    f = Warehouse(spark, root).feeds
+def check_orphan_lines(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    f = Warehouse(spark, root, store_root).feeds
     return quality.check_orphan_lines(f.lines, f.products)
 
 
-def check_negative_orders(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_negative_orders(Warehouse(spark, root).feeds.orders)
+def check_negative_orders(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return quality.check_negative_orders(Warehouse(spark, root, store_root).feeds.orders)
 
 
-def check_negative_spend(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_negative_spend(Warehouse(spark, root).feeds.spend)
+def check_negative_spend(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return quality.check_negative_spend(Warehouse(spark, root, store_root).feeds.spend)
 
 
-def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
-    f = Warehouse(spark, root).feeds
+def check_row_rules(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    f = Warehouse(spark, root, store_root).feeds
     return quality.check_row_rules(f.orders, f.lines, f.spend)
 
 
-def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
-    f = Warehouse(spark, root).feeds
+def check_unique_keys(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    f = Warehouse(spark, root, store_root).feeds
     return quality.check_unique_keys(f.orders, f.lines, f.spend)
 
 
-def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def check_foreign_keys(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
     f = w.feeds
     return quality.check_foreign_keys(f.orders, f.lines, f.spend, f.customers, f.products, w.channels)
 
@@ -279,23 +281,23 @@ def quality_findings(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
+def quality_report(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     return quality.quality_report(quality_findings(spark, root))
 
 
 # -------------------------------------------------------------------- insights
 
 
-def conversion_daily(spark: SparkSession, root: str) -> DataFrame:
-    return insights.conversion_daily(Warehouse(spark, root).feeds.events)
+def conversion_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return insights.conversion_daily(Warehouse(spark, root, store_root).feeds.events)
 
 
-def channel_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return insights.channel_comparison(Warehouse(spark, root).spend)
+def channel_comparison(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return insights.channel_comparison(Warehouse(spark, root, store_root).spend)
 
 
-def late_arrivals_daily(spark: SparkSession, root: str) -> DataFrame:
-    return insights.late_arrivals_daily(Warehouse(spark, root).feeds.orders)
+def late_arrivals_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return insights.late_arrivals_daily(Warehouse(spark, root, store_root).feeds.orders)
 
 
 

@@ -111,3 +111,16 @@ def test_views_expose_the_model_to_sql(spark):
     assert (week["week"], week["is_weekend"]) == (53, False)
     assert spark.sql("SELECT is_weekend FROM dim_date WHERE date_id = DATE'2021-01-02'").first()[0] is True
     assert spark.sql("SELECT count(*) FROM dim_date").first()[0] == 4018
+
+
+def test_reports_over_published_facts_equal_reports_over_feeds(spark, scratch_dir):
+    from kpiwright.plans import jobs
+
+    root = data_dir("sf0.01")
+    store = os.path.join(scratch_dir, "warehouse")
+    statuses = {r["status"] for r in jobs.load_warehouse(spark, root, store).collect()}
+    assert statuses == {"ok"}
+    for report in (reports.kpi_daily, reports.retention_matrix, reports.category_revenue_daily, reports.current_spend):
+        from_feeds = report(spark, root)
+        from_store = report(spark, root, store)
+        assert from_feeds.exceptAll(from_store).count() == 0 and from_store.exceptAll(from_feeds).count() == 0
