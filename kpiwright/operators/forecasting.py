@@ -26,6 +26,8 @@ from kpiwright.session import ship_package
 EPOCH = pd.Timestamp("1970-01-01")
 # Key column standing in for "the one series" when no keys are given.
 SINGLE_SERIES = "_series"
+# Upper bound on the partitions that carry the per-group model fits.
+MAX_FIT_PARTITIONS = 1024
 
 
 def _keyed(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -44,14 +46,17 @@ def _unkeyed(df: DataFrame) -> DataFrame:
 
 
 def _spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition the fit groups over all task slots before the Python fits.
+    """Hash-partition the fit groups over the task slots before the Python fits.
 
     The groups are few rows but much CPU each; left to adaptive execution,
     their small shuffle would be coalesced into one task and the fits would
-    run one after another. An explicit partition count is kept as given.
+    run one after another. An explicit partition count is kept as given. It
+    is capped at ``MAX_FIT_PARTITIONS`` so that a handful of series on a
+    large cluster does not schedule tens of thousands of empty tasks
+    (counting the groups first would recompute the whole input).
     """
     slots = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return df.repartition(slots * 2, *cols)
+    return df.repartition(min(slots * 2, MAX_FIT_PARTITIONS), *cols)
 
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[StructField]:
