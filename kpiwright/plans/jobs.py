@@ -305,10 +305,10 @@ def load_warehouse(spark: SparkSession, root: str, store_root: str | None = None
             message = f"{type(exc).__name__}: {exc}"[:1000]
             report.extend((n, store.rows(n), "failed", message) for n in names)
 
-    attempt(["dim_date"], lambda: store.replace("dim_date", w.calendar(), unique_key=["date_id"]))
+    attempt(["dim_date"], lambda: store.replace("dim_date", w.calendar()))
     attempt(["dim_customer"], lambda: store.replace("dim_customer", w.customers))
     attempt(["dim_channel"], lambda: write_channel_dimension(store, w.feeds.spend))
-    attempt(["dim_product"], lambda: store.replace("dim_product", w.products, unique_key=["product_id"]))
+    attempt(["dim_product"], lambda: store.replace("dim_product", w.products))
 
     def facts() -> None:
         f = w.feeds

@@ -9,7 +9,9 @@ version, so they see the old table until the new one is complete, and a
 rerun after a stop simply writes the next version.
 
 The store talks to the cluster file system through Hadoop's ``FileSystem``
-(HDFS, S3, ABFS or local), so it works wherever the session can write.
+(HDFS, S3, ABFS or local), so it works wherever the session can write. It
+assumes one writing job per store at a time; old versions are kept (their
+clean-up is an operational decision, not this library's).
 """
 
 from __future__ import annotations
