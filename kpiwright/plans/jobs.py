@@ -264,17 +264,19 @@ def write_clustered_facts(spark: SparkSession, root: str, store_root: str | None
     product spreads over several files). Spend: sorted by day and channel.
     """
     store = _store(spark, store_root, "write_clustered_facts")
-    _load_all(store, Feeds(spark, root))
+    f = Feeds(spark, root)
+    load = stage_fact_load(store, f.orders, f.lines, f.spend, f.customers, _channels(store, f.spend))
+    written = {st.name: spark.read.parquet(st.path) for st in load.staged}
     orders = (
-        store.read("fact_orders")
+        written["fact_orders"]
         .withColumn("order_month", month_of("order_ts"))
         .repartitionByRange("order_month", "customer_id", "order_ts")
         .sortWithinPartitions("order_month", "customer_id", "order_ts")
     )
-    lines = store.read("fact_order_items").repartitionByRange("product_id", "order_id").sortWithinPartitions(
+    lines = written["fact_order_items"].repartitionByRange("product_id", "order_id").sortWithinPartitions(
         "product_id", "order_id"
     )
-    spend = store.read("fact_marketing_spend").repartitionByRange("day", "channel_id").sortWithinPartitions(
+    spend = written["fact_marketing_spend"].repartitionByRange("day", "channel_id").sortWithinPartitions(
         "day", "channel_id"
     )
     staged = [
@@ -282,6 +284,7 @@ def write_clustered_facts(spark: SparkSession, root: str, store_root: str | None
         store.stage("fact_order_items", lines),
         store.stage("fact_marketing_spend", spend),
     ]
+    # Only the clustered copies are published; the staged load stays unpublished.
     store.commit(*staged)
     return store.read("fact_orders").select(*ORDER_COLUMNS)
 
