@@ -13,7 +13,7 @@ the small rolled-up rows, and the daily results are bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwright.functions.columns import day_of, month_of, ratio
@@ -269,3 +269,37 @@ def kpi_trends(summary: DataFrame) -> DataFrame:
             (F.col("orders") - F.col("o_prev")).cast("bigint").alias("orders_change_7d"),
         )
     )
+
+
+def acquisition_payback_monthly(orders: DataFrame, spend: DataFrame, window_days: int = 90) -> DataFrame:
+    """How quickly each month's marketing spend comes back from the customers it acquired.
+
+    Per acquisition month (month of customers' first order): spend of that
+    month (0 when none), new customers, CAC (spend / new customers), the new
+    customers' revenue within ``window_days`` of their first order day
+    (first day included) and that revenue relative to spend (NULL without
+    spend). Orders are rolled up per customer and day before the
+    per-customer window, so a heavy buyer adds one row per active day.
+    """
+    daily = orders.groupBy("customer_id", day_of("order_ts").alias("day")).agg(F.sum("net").alias("revenue"))
+    first = F.min("day").over(Window.partitionBy("customer_id"))
+    early = F.when(F.datediff("day", "first_day") <= window_days, F.col("revenue"))
+    per_customer = daily.withColumn("first_day", first).groupBy("customer_id", "first_day").agg(
+        F.sum(early).alias("early_revenue")
+    )
+    cohorts = per_customer.groupBy(F.trunc("first_day", "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("new_customers"),
+        F.coalesce(F.sum("early_revenue"), F.lit(0)).cast(SUM).alias(f"new_customer_revenue_{window_days}d"),
+    )
+    monthly_spend = spend.groupBy(F.trunc("day", "month").alias("month")).agg(F.sum("spend").alias("spend"))
+    out = cohorts.join(monthly_spend, "month", "left").withColumn(
+        "spend", F.coalesce(F.col("spend"), F.lit(0)).cast(SUM)
+    )
+    return out.select(
+        "month",
+        "spend",
+        "new_customers",
+        ratio("spend", "new_customers").alias("cac"),
+        f"new_customer_revenue_{window_days}d",
+        ratio(f"new_customer_revenue_{window_days}d", "spend").alias("payback_ratio"),
+    )

@@ -512,3 +512,18 @@ FROM (SELECT d.customer_id, f.first_day, min(d.day) FILTER (WHERE d.day > f.firs
       GROUP BY 1, 2)
 GROUP BY 1
 """)
+ACQUISITION_PAYBACK_MONTHLY = _with("""
+, d AS (SELECT customer_id, CAST(order_ts AS DATE) AS day, sum(net) AS rev FROM cur_orders GROUP BY 1, 2),
+f AS (SELECT customer_id, min(day) AS first_day FROM d GROUP BY 1),
+pc AS (SELECT f.customer_id, f.first_day, sum(CASE WHEN d.day - f.first_day <= 90 THEN d.rev END) AS rev
+       FROM d JOIN f USING (customer_id) GROUP BY 1, 2),
+pm AS (SELECT CAST(date_trunc('month', first_day) AS DATE) AS month, count(*) AS new_customers,
+              CAST(coalesce(sum(rev), 0) AS DECIMAL(22,2)) AS rev90 FROM pc GROUP BY 1),
+sm AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, sum(spend) AS s FROM cur_spend GROUP BY 1)
+SELECT pm.month, CAST(coalesce(sm.s, 0) AS DECIMAL(22,2)) AS spend, pm.new_customers,
+       CAST(coalesce(sm.s, 0) AS DOUBLE) / pm.new_customers AS cac,
+       pm.rev90 AS new_customer_revenue_90d,
+       CASE WHEN coalesce(sm.s, 0) = 0 THEN NULL ELSE CAST(pm.rev90 AS DOUBLE) / CAST(sm.s AS DOUBLE) END
+           AS payback_ratio
+FROM pm LEFT JOIN sm USING (month)
+""")

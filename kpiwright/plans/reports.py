@@ -134,6 +134,11 @@ def new_vs_returning_daily(spark: SparkSession, root: str, store_root: str | Non
     return kpis.new_vs_returning_daily(Warehouse(spark, root, store_root).orders)
 
 
+def acquisition_payback_monthly(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
+    return kpis.acquisition_payback_monthly(w.orders, w.spend)
+
+
 def roi_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     w = Warehouse(spark, root, store_root)
     return kpis.roi_daily(w.orders, w.spend)

@@ -58,6 +58,7 @@ CASES = {
     "channel_comparison": S.CHANNEL_COMPARISON,
     "late_arrivals_daily": S.LATE_ARRIVALS_DAILY,
     "repeat_purchase_by_cohort": S.REPEAT_PURCHASE_BY_COHORT,
+    "acquisition_payback_monthly": S.ACQUISITION_PAYBACK_MONTHLY,
 }
 
 
