@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwright.llm import decontamination, mixing, secrets, token_counts, warc
+from kpiwright.llm import decontamination, mixing, secrets, token_counts, toxicity, warc
 from kpiwright.llm.common import table
 from kpiwright.session import run_dir
 
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
+
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie in passages of benchmark items."""
@@ -64,3 +67,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         F.col("refers_to").try_cast(page).alias("refers_to"),
     )
+
+
+def _toxicity(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """``docs`` with ``held_out`` and ``score``; a third of the ids never teaches the model."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    texts = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(toxicity.training_sample(texts, labels))
+    return toxicity.score_toxicity(docs.withColumn("held_out", held_out), model)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside the held-out third."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return _toxicity(docs, spark, folder).select("doc_id", "held_out", "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
