@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwright.llm import decontamination, mixing, secrets, token_counts, toxicity, warc
+from kpiwright.llm import decontamination, fingerprints, mixing, secrets, token_counts, toxicity, warc
 from kpiwright.llm.common import table
 from kpiwright.session import run_dir
 
@@ -82,3 +82,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside the held-out third."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return _toxicity(docs, spark, folder).select("doc_id", "held_out", "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a copy whose last third comes from the next document.
+
+    Shows how likeness falls with an edit of known size, and how alike neighbours are.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows, after = fingerprints.with_next(docs, "doc_id", "text")
+    cut = F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next", F.lit(1), cut))
+    rows = rows.withColumns({"edited": edited, "own": fingerprints.sketch(F.col("text"))})
+    rows = rows.withColumn("following", F.lead("own").over(after)).where("guest = 0")
+    rows = rows.withColumn("changed", fingerprints.sketch(F.col("edited")))
+    return rows.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.fingerprint(F.col("own")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"),
+    )
