@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwright.llm import decontamination, fingerprints, mixing, secrets, token_counts, toxicity, warc
+from kpiwright.llm import decontamination, fingerprints, main_text, mixing, secrets, token_counts, toxicity, warc
 from kpiwright.llm.common import table
 from kpiwright.session import run_dir
 
@@ -105,3 +105,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    found = main_text.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
