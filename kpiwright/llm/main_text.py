@@ -48,6 +48,9 @@ _KINDS = {
     **dict.fromkeys("html head body".split(), "page"),
 }
 
+#: Times that a move within the surroundings counts in training.
+FRAME_WEIGHT = 2
+
 
 @dataclass
 class Page:
@@ -170,7 +173,11 @@ class TreeModel:
 
 
 def train(pages: tuple[str, ...] = PAGES, smooth: float = 0.5) -> TreeModel:
-    """Estimate the potentials from pages whose elements are marked ``keep`` or ``drop``."""
+    """Estimate the potentials from pages whose elements are marked ``keep`` or ``drop``.
+
+    Real pages have several times as many elements around the article as the
+    short training pages, so moves within that part count ``FRAME_WEIGHT`` times.
+    """
     shown: tuple[Counter, Counter] = Counter(), Counter()
     moves = [[smooth, smooth], [smooth, smooth]]
     for source in pages:
@@ -178,7 +185,7 @@ def train(pages: tuple[str, ...] = PAGES, smooth: float = 0.5) -> TreeModel:
         for i in range(1, len(page.parent)):
             marks = set(page.marks[i].split())
             labels.append(1 if "keep" in marks else 0 if "drop" in marks else labels[page.parent[i]])
-            moves[labels[page.parent[i]]][labels[i]] += 1
+            moves[labels[page.parent[i]]][labels[i]] += 1 if labels[page.parent[i]] or labels[i] else FRAME_WEIGHT
         for label, features in zip(labels, _features(page), strict=True):
             shown[label].update(features)
     groups: dict[str, set] = {}

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwright.llm import decontamination, fingerprints, main_text, mixing, secrets, token_counts, toxicity, warc
+from kpiwright.llm import decontamination, fingerprints, main_text, mixing, repeats, secrets, token_counts, toxicity, warc
 from kpiwright.llm.common import table
 from kpiwright.session import run_dir
 
@@ -111,3 +111,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     found = main_text.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when passages of 400 bytes may not repeat in the corpus."""
+    found = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
