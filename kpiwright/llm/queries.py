@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwright.llm import decontamination, fingerprints, main_text, mixing, repeats, secrets, token_counts, toxicity, warc
+from kpiwright.llm import decontamination, fingerprints, main_text, mixing, near_duplicates, repeats, secrets, token_counts, toxicity, warc
 from kpiwright.llm.common import table
 from kpiwright.session import run_dir
 
@@ -117,3 +117,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when passages of 400 bytes may not repeat in the corpus."""
     found = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose five-word shingles overlap by 80 percent or more, by component."""
+    return near_duplicates.group_near_duplicates(table(spark, folder, "documents"))
