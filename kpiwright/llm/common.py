@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from kpiwright.session import run_dir, ship_package
 
@@ -37,3 +42,25 @@ def let(value: Column, use) -> Column:
 def text_key(text: str = "text") -> Column:
     """128 bits that stand for a text; null and empty texts share them."""
     return F.substring(F.sha2(F.coalesce(F.col(text), F.lit("")), 256), 1, 32)
+
+
+def pack_text():
+    """A UDF that compresses texts for their way through a shuffle; null counts as empty."""
+
+    @pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        codec = pa.Codec("zstd")
+
+        def packed(text: str | None) -> bytes:
+            data = (text or "").encode()
+            return len(data).to_bytes(8, "little") + codec.compress(data, asbytes=True)
+
+        return texts.map(packed, na_action=None)
+
+    return pack
+
+
+def unpacked(column: pa.Array) -> Iterator[str]:
+    codec = pa.Codec("zstd")
+    for value in column.to_pylist():
+        yield codec.decompress(value[8:], int.from_bytes(value[:8], "little"), asbytes=True).decode()

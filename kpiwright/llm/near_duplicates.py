@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from kpiwright.llm.common import saved, with_python
+from kpiwright.llm.common import pack_text, saved, unpacked, with_python
 from kpiwright.llm.graph import components
 
 SHINGLE = 5
@@ -20,7 +20,7 @@ PERCENT = 80
 #: Signatures per text and hashes in each: a pair at the threshold shares none with a probability below 1e-11.
 BANDS, HASHES = 38, 3
 #: Texts that one task compares with each other.
-BLOCK = 1000
+BLOCK = 2000
 #: Texts of a divided block that all its parts hold, to tie them together.
 PIVOTS = 8
 _BITS = 1024
@@ -71,7 +71,7 @@ class _Node:
 
 
 def linked(sets: list[frozenset[int]], percent: int = PERCENT, fan: int = 8) -> list[tuple[int, int]]:
-    """Enough pairs of overlapping sets to connect all that are connected.
+    """Pairs that tie every set to one other of its component, if it has any.
 
     Walks pairs of tree nodes and leaves out those whose greatest possible
     overlap is too small, and those already connected.
@@ -92,7 +92,7 @@ def linked(sets: list[frozenset[int]], percent: int = PERCENT, fan: int = 8) ->
     level = [_Node([], i, len(sets[i]), bits(sets[i])) for i in order]
     while len(level) > 1:
         level = [_Node(level[i : i + fan]) for i in range(0, len(level), fan)]
-    pairs, todo = [], [(n, n) for n in level]
+    todo = [(n, n) for n in level]
     while todo:
         a, b = todo.pop()
         if a is not b:
@@ -106,12 +106,11 @@ def linked(sets: list[frozenset[int]], percent: int = PERCENT, fan: int = 8) ->
             both = len(x & y)
             if 100 * both >= percent * (len(x) + len(y) - both):
                 root[find(a.item)] = find(b.item)
-                pairs.append((a.item, b.item))
         elif a is b:
             todo += [*combinations(a.below, 2), *((n, n) for n in a.below if n.below)]
         else:
             todo += [(x, y) for x in a.below or [a] for y in b.below or [b]]
-    return pairs
+    return [(i, find(i)) for i in order if find(i) != i]
 
 
 def _compare(rows: DataFrame, *key: str) -> DataFrame:
@@ -139,8 +138,9 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     goes to one block, that of its least partner, where a signature tree finds
     the links; blocks over ``BLOCK`` texts are divided and tied together by a
     few texts that all parts hold. The second round takes every signature whose
-    texts are still in different components and compares them all, in tiles of
-    bounded size, so that no link is lost.
+    texts are still in different components. Texts that such signatures connect
+    are compared as one block; where that would be over ``BLOCK`` texts, by
+    signature and in tiles of bounded size. So no link is lost.
     """
     with_python(docs)
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -176,13 +176,21 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 
     roots = components(first)
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_bands = placed.groupBy("band").agg(F.min("root").alias("one"), F.max("root").alias("other"), F.first("n").alias("n"), F.first("total").alias("total"))
-    open_bands = open_bands.where("one != other").groupBy("n", "total").agg(F.min("band").alias("band"))
+    ends = placed.groupBy("band").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one != other")
+    placed = saved(placed.join(ends.select("band", "one"), "band").select("band", "n", "total", "node", "root", "one"), "shingle_open")
+    clouds = components(placed.select(F.col("root").alias("a"), F.col("one").alias("b"))).select(F.col("node").alias("root"), F.col("root").alias("cloud"))
+    placed = placed.join(clouds, "root", "left").withColumn("cloud", F.coalesce("cloud", "root"))
+    sizes = placed.groupBy("cloud").agg(F.approx_count_distinct("node").alias("held"))
+    placed = saved(placed.join(sizes, "cloud"), "shingle_clouds")
+    zero = F.lit(0).cast("long")
+    whole = placed.where(F.col("held") <= BLOCK).select("node", F.col("cloud").alias("band"), zero.alias("low"), zero.alias("high")).distinct()
+    crowded = placed.where(F.col("held") > BLOCK)
     tiles = F.ceil(F.col("n") / BLOCK)
     tile = F.pmod(F.xxhash64(F.lit(2), "node"), tiles)
-    rest = members.drop("n", "total").join(open_bands, "band").withColumns({"tile": tile, "other": F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))})
-    rest = rest.select("node", "band", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    second = _compare(rest.join(sets, "node"), "band", "low", "high")
+    crowded = crowded.join(crowded.groupBy("n", "total").agg(F.min("band").alias("band")).select("band"), "band", "leftsemi")
+    crowded = crowded.withColumns({"tile": tile, "other": F.explode(F.sequence(zero, tiles - 1))})
+    crowded = crowded.select("node", "band", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    second = _compare(whole.unionByName(crowded).join(sets, "node"), "band", "low", "high")
 
     roots = components(first.unionByName(second))
     placed = seen.select("id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -196,9 +204,10 @@ def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(t.as_py()) for t in batch.column(0)]
+            found = [shingles(t) for t in unpacked(batch.column(0))]
             nodes = [xxh3_64_intdigest(s.tobytes()) - 2**63 for s in found]
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["node", "shingles"])
 
-    picked = texts.select("text_hash", "text").join(wanted.select("text_hash"), "text_hash", "leftsemi").dropDuplicates(["text_hash"])
-    return picked.select("text").mapInArrow(describe, "node long, shingles binary")
+    packed = texts.select("text_hash", pack_text()("text").alias("packed"))
+    picked = packed.join(wanted.select("text_hash"), "text_hash", "leftsemi").dropDuplicates(["text_hash"])
+    return picked.select("packed").mapInArrow(describe, "node long, shingles binary")
