@@ -31,7 +31,7 @@ def targets(sizes: list[int], weights: tuple[int, ...] = WEIGHTS, most: int = MO
     total, open_weight = float(sum(sizes)), float(sum(weight))
     # Sources reach their cap in the order of cap per weight, so one pass settles them.
     for i in sorted(range(len(sizes)), key=lambda i: sizes[i] / weight[i]):
-        result[i] = min(most * sizes[i], total * weight[i] / open_weight)
+        result[i] = min(float(most * sizes[i]), total * weight[i] / open_weight)
         total -= result[i]
         open_weight -= weight[i]
     return result
