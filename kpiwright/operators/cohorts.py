@@ -101,12 +101,16 @@ def retention_matrix(orders: DataFrame, as_written: bool = False, by: DataFrame
     return act.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("active_customers"))
 
 
-def approx_retention_matrix(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """:func:`retention_matrix` with HyperLogLog++ counts that merge map-side."""
+def approx_retention_matrix(orders: DataFrame) -> DataFrame:
+    """:func:`retention_matrix` for wherever an estimate would do.
+
+    Activity already has one row per customer and month, so a plain count is
+    exact and cheaper than any sketch.
+    """
     return (
         cohort_activity(orders)
         .groupBy("cohort_month", "m_offset")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("active_customers"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("active_customers"))
     )
 
 

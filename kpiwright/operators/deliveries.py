@@ -223,10 +223,7 @@ def line_delivery_status(lines: DataFrame, order_loads: DataFrame) -> DataFrame:
     # contain order_id and the join is on it, so no further exchange of line
     # rows is needed (line keys are nearly unique, so there is little to gain
     # from combining them map-side first).
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    flagged = lines.select("batch_id", "order_id", "product_id", breaks_any_rule(LINE_FEED).alias("bad")).repartition(
-        partitions, "order_id"
-    )
+    flagged = lines.select("batch_id", "order_id", "product_id", breaks_any_rule(LINE_FEED).alias("bad")).repartition("order_id")
     per_key = flagged.groupBy("batch_id", "order_id", "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.bool_or("bad").alias("bad")
     )
@@ -403,9 +400,11 @@ def rejected_rows(feed: str, rows: DataFrame, status: DataFrame, order_loads: Da
     copies = F.count(F.lit(1)).over(Window.partitionBy("batch_id", *keys))
     extra = [F.when((copies > 1) & ~key_has_null(feed), F.lit("duplicate_key"))]
     if feed == ORDER_FEED:
-        known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-        raw = raw.join(known, "customer_id", "left")
-        extra.append(F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_customer")))
+        # Distinct ids first: one busy buyer is one row here, and few ids are unknown.
+        named = raw.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+        unknown = named.join(customers.select("customer_id"), "customer_id", "left_anti").withColumn("_unknown", F.lit(True))
+        raw = raw.join(unknown, "customer_id", "left")
+        extra.append(F.when(F.col("_unknown"), F.lit("unknown_customer")))
     elif feed == LINE_FEED:
         loads = order_loads.select("order_id", F.col("first_batch").alias("_first_batch"))
         raw = raw.join(loads, "order_id", "left")

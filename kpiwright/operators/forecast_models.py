@@ -31,6 +31,9 @@ import numpy as np
 YEAR_DAYS = 365.25
 WEEK_DAYS = 7.0
 MIN_FIT_ROWS = 15
+#: Expected size of a periodic coefficient relative to the trend, alike for every series: a short
+#: history moves the terms little, a long one as far as it shows.
+SEASONALITY_PRIOR = 0.1
 EPS = 2.0**-52
 
 
@@ -100,7 +103,7 @@ def fit_seasonal(
     n_changepoints: int = 25,
     changepoint_range: float = 0.8,
     changepoint_prior: float = 0.05,
-    seasonality_prior: float = 10.0,
+    seasonality_prior: float = SEASONALITY_PRIOR,
     iterations: int = 15,
     weighting: str | None = None,
 ) -> SeasonalModel:
@@ -131,21 +134,14 @@ def fit_seasonal(
         root_w = root_w / np.sqrt(np.mean(root_w**2))
     else:
         root_w = np.ones(n)
-    # Seasonal terms need enough history to be identified: a yearly term
-    # needs two years and a weekly one two weeks, each with at least three
-    # points per coefficient; otherwise the term stays but is shrunk hard, so
-    # it cannot extrapolate wildly. Changepoints likewise get at least three
-    # points each.
-    year_prior = seasonality_prior if span >= 2 * 365 and n >= 6 * yearly_order else 0.01
-    week_prior = seasonality_prior if span >= 14 and n >= 6 * weekly_order else 0.01
     hist = days[: max(int(np.ceil(changepoint_range * n)), 1)]
-    k = min(n_changepoints, max(len(hist) // 3, 0))
+    k = min(n_changepoints, len(hist) - 1)
     cps = (np.unique(hist[np.linspace(0, len(hist) - 1, k + 1).round().astype(int)[1:]]) - day0) / span if k else np.zeros(0)
     model = SeasonalModel(mode, day0, span, y_scale, cps, np.zeros(2 + len(cps)), np.zeros(0),
                           yearly_order, weekly_order, 0.0, 0.0, float(days[-1]), n)
     a = model._trend_design(days)
     x = model._season_design(days)
-    season_prior = np.concatenate([np.full(2 * yearly_order, year_prior), np.full(2 * weekly_order, week_prior)])
+    season_prior = np.full(2 * yearly_order + 2 * weekly_order, seasonality_prior)
     sigma2 = max(float(np.var(ys)) * 0.25, 1e-6)
 
     def penalties(s2: float) -> tuple[np.ndarray, np.ndarray]:
@@ -203,23 +199,18 @@ def fit_forecast_arima(y: np.ndarray, steps: int = 30, p: int = 5, q: int = 1, l
     """ARIMA(p, 1, q) without drift on evenly spaced values; forecast ``steps`` ahead."""
     y = np.asarray(y, dtype=float)
     z_score = _normal_quantile(0.5 + level / 2.0)
-    if len(y) < MIN_FIT_ROWS:
-        mean = float(np.mean(y)) if len(y) else 0.0
-        sd = float(np.std(y)) if len(y) > 1 else 0.0
-        yhat = np.full(steps, mean)
-        return ArimaForecast(yhat, yhat - z_score * sd, yhat + z_score * sd)
+    if not len(y):
+        return ArimaForecast(*np.zeros((3, steps)))
     z = np.diff(y)
     n = len(z)
     phi, theta = np.zeros(p), np.zeros(q)
-    long_order = int(min(max(p + q + 5, round(np.log(n) ** 2)), n // 3))
-    if n > long_order + p + q + 5 and np.std(z) > 0:
-        ar_long = np.linalg.lstsq(_lagged(z, long_order), z[long_order:], rcond=None)[0]
-        e = np.zeros(n)
-        e[long_order:] = z[long_order:] - _lagged(z, long_order) @ ar_long
-        start = long_order + max(p, q)
-        design = np.column_stack([z[start - i - 1: n - i - 1] for i in range(p)]
-                                 + [e[start - j - 1: n - j - 1] for j in range(q)])
-        coef = np.linalg.lstsq(design, z[start:], rcond=None)[0]
+    long_order = int(min(max(p + q + 5, round(np.log(max(n, 1)) ** 2)), n // 3))
+    # Values before the series count as zero, so that short series are fitted like long ones.
+    if np.any(z != z[:1]):
+        before = np.zeros(max(p, q, long_order) + 1)
+        lags = lambda x, k: _lagged(np.r_[before, x], k)[-n:]
+        e = z - lags(z, long_order) @ np.linalg.lstsq(lags(z, long_order), z, rcond=None)[0] if long_order else z
+        coef = np.linalg.lstsq(np.hstack([lags(z, p), lags(e, q)]), z, rcond=None)[0]
         phi, theta = _stationary(coef[:p]), np.clip(coef[p:], -0.98, 0.98)
     # Residuals of the fitted ARMA on the differences, by recursion.
     e = np.zeros(n)
@@ -227,14 +218,14 @@ def fit_forecast_arima(y: np.ndarray, steps: int = 30, p: int = 5, q: int = 1, l
         ar = sum(phi[i] * z[t - i - 1] for i in range(p) if t - i - 1 >= 0)
         ma = sum(theta[j] * e[t - j - 1] for j in range(q) if t - j - 1 >= 0)
         e[t] = z[t] - ar - ma
-    sigma = float(np.sqrt(np.mean(e[max(p, q):] ** 2))) if n > max(p, q) else float(np.std(z))
-    z_hist, e_hist = list(z), list(e)
+    sigma = float(np.sqrt(np.mean(e[max(p, q):] ** 2))) if n > max(p, q) else float(np.std(z)) if n else 0.0
+    z_hist, e_hist = [0.0] * p + list(z), [0.0] * q + list(e)
     for _ in range(steps):
         ar = sum(phi[i] * z_hist[-i - 1] for i in range(p))
         ma = sum(theta[j] * e_hist[-j - 1] for j in range(q))
         z_hist.append(ar + ma)
         e_hist.append(0.0)
-    z_future = np.array(z_hist[n:])
+    z_future = np.array(z_hist[p + n:])
     yhat = y[-1] + np.cumsum(z_future)
     psi = np.zeros(steps)
     psi[0] = 1.0
@@ -251,46 +242,3 @@ def mape(y: np.ndarray, yhat: np.ndarray) -> float:
     if len(y) == 0:
         return float("nan")
     return float(np.mean(np.abs(y - yhat) / np.maximum(np.abs(y), EPS)))
-
-
-def _relative_level(y: np.ndarray) -> float:
-    """The constant with the smallest mean relative error: a median weighted by 1/|y|."""
-    order = np.argsort(y)
-    ys = y[order]
-    w = 1.0 / np.maximum(np.abs(ys), EPS)
-    cum = np.cumsum(w)
-    return float(ys[np.searchsorted(cum, cum[-1] / 2.0)])
-
-
-def _level_model(days: np.ndarray, y: np.ndarray, level: float, mode: str) -> SeasonalModel:
-    tail = (1.0 - level) / 2.0
-    flat = _relative_level(y)
-    lo, hi = np.quantile(y - flat, [tail, 1.0 - tail])
-    return SeasonalModel(mode, 0.0, 1.0, 1.0, np.zeros(0), np.zeros(0), np.zeros(0), 0, 0,
-                         min(float(lo), 0.0), max(float(hi), 0.0), float(days.max()), len(y), flat=flat)
-
-
-def fit_seasonal_selected(days: np.ndarray, y: np.ndarray, holdout: int = 14, **kwargs) -> SeasonalModel:
-    """Fit the seasonal model, or a flat level where the training rows say it forecasts better.
-
-    The last ``holdout`` training rows are held back, both candidates are
-    fitted on the rest and compared by MAPE on the held-back rows; the winner
-    is refitted on all training rows. Sparse or erratic series thus get a
-    steady forecast instead of an extrapolated trend. Only training rows are
-    used for the choice.
-    """
-    days = np.asarray(days, dtype=float)
-    y = np.asarray(y, dtype=float)
-    level = kwargs.get("level", 0.9)
-    mode = kwargs.get("mode", "multiplicative")
-    if len(y) < MIN_FIT_ROWS:
-        return fit_seasonal(days, y, **kwargs)
-    holdout = min(holdout, len(y) // 3)
-    order = np.argsort(days)
-    days, y = days[order], y[order]
-    inner_days, inner_y = days[:-holdout], y[:-holdout]
-    full, _, _ = fit_seasonal(inner_days, inner_y, **kwargs).predict(days[-holdout:])
-    flat = _relative_level(inner_y)
-    if mape(y[-holdout:], np.full(holdout, flat)) < mape(y[-holdout:], full):
-        return _level_model(days, y, level, mode)
-    return fit_seasonal(days, y, **kwargs)

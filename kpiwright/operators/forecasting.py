@@ -20,14 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, StructType
 
-from kpiwright.operators.forecast_models import EPS, fit_forecast_arima, fit_seasonal, fit_seasonal_selected, mape
+from kpiwright.operators.forecast_models import EPS, fit_forecast_arima, fit_seasonal, mape
 from kpiwright.session import ship_package
 
 EPOCH = pd.Timestamp("1970-01-01")
 # Key column standing in for "the one series" when no keys are given.
 SINGLE_SERIES = "_series"
-# Upper bound on the partitions that carry the per-group model fits.
-MAX_FIT_PARTITIONS = 1024
 
 
 def _keyed(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -50,13 +48,10 @@ def _spread(df: DataFrame, *cols: str) -> DataFrame:
 
     The groups are few rows but much CPU each; left to adaptive execution,
     their small shuffle would be coalesced into one task and the fits would
-    run one after another. An explicit partition count is kept as given. It
-    is capped at ``MAX_FIT_PARTITIONS`` so that a handful of series on a
-    large cluster does not schedule tens of thousands of empty tasks
-    (counting the groups first would recompute the whole input).
+    run one after another. An explicit partition count is kept as given.
     """
     slots = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return df.repartition(min(slots * 2, MAX_FIT_PARTITIONS), *cols)
+    return df.repartition(slots * 2, *cols)
 
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[StructField]:
@@ -171,6 +166,36 @@ def _with_keys(pdf_in: pd.DataFrame, keys: Sequence[str], out: pd.DataFrame) ->
     return out
 
 
+def _seasonal_rows(train: pd.DataFrame, horizon: int, mode: str = "multiplicative", level: float = 0.9,
+                   weighting: str | None = "relative") -> pd.DataFrame:
+    days = _days(train["ds"])
+    model = fit_seasonal(days, train["y"].to_numpy(dtype=float), mode=mode, level=level, weighting=weighting)
+    target = np.concatenate([np.sort(days), days.max() + np.arange(1, horizon + 1)])
+    yhat, lower, upper = model.predict(target)
+    return pd.DataFrame({"ds": _from_days(target), "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper})
+
+
+def _arima_rows(train: pd.DataFrame, horizon: int, level: float = 0.95, p: int = 5, q: int = 1,
+                first: float | None = None) -> pd.DataFrame:
+    """``horizon`` days from ``first`` on, by default from the day after the last training date."""
+    train = train.sort_values("ds")
+    fc = fit_forecast_arima(train["y"].to_numpy(dtype=float), steps=horizon, p=p, q=q, level=level)
+    first = _days(train["ds"]).max() + 1 if first is None else first
+    target = _from_days(first + np.arange(0, horizon))
+    return pd.DataFrame({"ds": target, "yhat": fc.yhat, "yhat_lower": fc.lower, "yhat_upper": fc.upper})
+
+
+def _holdout_scores(test: pd.DataFrame, forecast: pd.DataFrame) -> tuple[float | None, float | None]:
+    """MAPE and SMAPE over the dates that both have; pairs of two zeros do not count for SMAPE."""
+    pairs = test[["ds", "y"]].merge(forecast[["ds", "yhat"]], on="ds")
+    if pairs.empty:
+        return None, None
+    y, yhat = pairs["y"].to_numpy(dtype=float), pairs["yhat"].to_numpy(dtype=float)
+    size = np.abs(y) + np.abs(yhat)
+    smape = 200 * np.mean(np.abs(yhat - y)[size > 0] / size[size > 0]) if (size > 0).any() else None
+    return mape(y, yhat), smape
+
+
 def forecast_seasonal(split: DataFrame, keys: Sequence[str] = (), horizon: int = 30,
                       mode: str = "multiplicative", level: float = 0.9,
                       weighting: str | None = "relative") -> DataFrame:
@@ -180,22 +205,14 @@ def forecast_seasonal(split: DataFrame, keys: Sequence[str] = (), horizon: int =
     last training date, with a ``level`` predictive band. A series with fewer
     than 15 training rows gets a flat forecast at its mean. By default the fit
     minimises relative errors (``weighting="relative"``), matching the MAPE
-    the forecasts are scored with; ``None`` gives plain least squares. Where
-    the series' own last training weeks show that a flat level forecasts
-    better than the trend model, the flat level is used.
+    the forecasts are scored with; ``None`` gives plain least squares.
     """
     original_keys = list(keys)
     split, keys = _keyed(split, keys)
     train = split.where(F.col("role") == "train").select(*keys, "ds", "y")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        days = _days(pdf["ds"])
-        model = fit_seasonal_selected(days, pdf["y"].to_numpy(dtype=float), mode=mode, level=level,
-                                      weighting=weighting)
-        target = np.concatenate([np.sort(days), days.max() + np.arange(1, horizon + 1)]) if len(days) else days
-        yhat, lower, upper = model.predict(target)
-        out = pd.DataFrame({"ds": _from_days(target), "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper})
-        return _with_keys(pdf, keys, out)
+        return _with_keys(pdf, keys, _seasonal_rows(pdf, horizon, mode, level, weighting))
 
     out = _spread(train, *keys).groupBy(*keys).applyInPandas(fit, _forecast_schema(split, keys))
     return out if original_keys else _unkeyed(out)
@@ -218,16 +235,8 @@ def forecast_arima(split: DataFrame, keys: Sequence[str] = (), horizon: int = 30
     train = _join_on_keys(split.where(F.col("role") == "train").select(*keys, "ds", "y"), anchor, keys)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        days = _days(pdf["ds"])
-        fc = fit_forecast_arima(pdf["y"].to_numpy(dtype=float), steps=horizon, p=p, q=q, level=level)
-        if as_written:
-            target = _days(pdf["_last_ds"]).max() + np.arange(0, horizon)
-        else:
-            target = days.max() + np.arange(1, horizon + 1)
-        out = pd.DataFrame({"ds": _from_days(target), "yhat": fc.yhat, "yhat_lower": fc.lower,
-                            "yhat_upper": fc.upper})
-        return _with_keys(pdf, keys, out)
+        first = _days(pdf["_last_ds"]).max() if as_written else None
+        return _with_keys(pdf, keys, _arima_rows(pdf, horizon, level, p, q, first))
 
     out = _spread(train, *keys).groupBy(*keys).applyInPandas(fit, _forecast_schema(split, keys))
     return out if original_keys else _unkeyed(out)
@@ -268,21 +277,31 @@ def forecast_with_scores(split: DataFrame, keys: Sequence[str] = (), horizon: in
     beyond the data. ``refit=True`` scores the holdout fit but then refits on
     all rows, so all ``horizon`` days lie in the future. ``model="arima"``
     uses the ARIMA fallback (``as_written`` keeps its legacy dating). The
-    scores (one row per series) are joined back on the keys.
+    scores come from the same call as the forecast, so each model is fitted once.
     """
     original_keys = list(keys)
     split, keys = _keyed(split, keys)
 
-    def fit(part: DataFrame) -> DataFrame:
+    def rows(train: pd.DataFrame, last: float) -> pd.DataFrame:
         if model == "seasonal":
-            return forecast_seasonal(part, keys, horizon)
-        return forecast_arima(part, keys, horizon, as_written=as_written)
-
-    scored = fit(split)
-    fc = fit(split.withColumn("role", F.lit("train"))) if refit else scored
-    # One score row per series: bounded by the number of series.
-    acc = forecast_accuracy(scored, split, keys).select(*keys, "mape", "smape")
-    out = _join_on_keys(fc, F.broadcast(acc), keys, how="left")
+            return _seasonal_rows(train, horizon)
+        return _arima_rows(train, horizon, first=last if as_written else None)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        train, last = pdf[pdf["role"] == "train"], _days(pdf["ds"]).max()
+        if train.empty:
+            return pd.DataFrame(columns=[f.name for f in schema.fields])
+        out = rows(train, last)
+        scores = _holdout_scores(pdf[pdf["role"] != "train"], out)
+        if refit:
+            out = rows(pdf, last)
+        out["mape"], out["smape"] = (np.nan if x is None else x for x in scores)
+        return _with_keys(pdf, keys, out)
+
+    schema = _forecast_schema(split, keys)
+    schema = StructType([*schema.fields, StructField("mape", DoubleType()), StructField("smape", DoubleType())])
+    wanted = split.select(*keys, "ds", "y", "role")
+    out = _spread(wanted, *keys).groupBy(*keys).applyInPandas(fit, schema)
     return out if original_keys else _unkeyed(out)
 
 

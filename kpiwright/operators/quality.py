@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiwright.functions.columns import outside_calendar
-from kpiwright.functions.joins import broadcast_if_small
 from kpiwright.operators.deliveries import (
     FEED_KEYS,
     LINE_FEED,
@@ -22,7 +21,6 @@ from kpiwright.operators.deliveries import (
 )
 
 SUM = "decimal(22,2)"
-CATALOG_BROADCAST_ROWS = 1_000_000
 
 
 def check_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ def check_orphan_orders(order_feed: DataFrame, customer_feed: DataFrame) -> Data
 
 def check_orphan_lines(line_feed: DataFrame, product_feed: DataFrame) -> DataFrame:
     """Raw order lines whose product is missing from the product catalog."""
-    catalog = broadcast_if_small(product_feed.select("product_id"), CATALOG_BROADCAST_ROWS)
+    catalog = product_feed.select("product_id")
     return (
         line_feed.where(F.col("product_id").isNotNull())
         .join(catalog, "product_id", "left_anti")
@@ -142,7 +140,7 @@ def check_foreign_keys(
     """
     customer = unresolved(order_feed, "customer_id", customer_feed)
     order = unresolved(line_feed, "order_id", order_feed)
-    catalog = broadcast_if_small(product_feed.select("product_id"), CATALOG_BROADCAST_ROWS)
+    catalog = product_feed.select("product_id")
     product = line_feed.where(F.col("product_id").isNotNull()).join(catalog, "product_id", "left_anti")
     day = spend_feed.where(outside_calendar("day"))
     channel = unresolved(spend_feed, "channel_name", channels)

@@ -14,13 +14,13 @@ given, a fresh folder under the session's shared directory is used (see
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kpiwright.functions.columns import month_of
-from kpiwright.functions.joins import broadcast_if_small
 from kpiwright.operators import cohorts, conform, kpis, quality
 from kpiwright.operators.deliveries import (
     LINE_FEED,
@@ -159,7 +159,7 @@ def stage_fact_load(store: TableStore, orders: DataFrame, lines: DataFrame, spen
     if SPEND_FEED in feeds:
         spend_status = stage("spend_deliveries", spend_delivery_status(spend))
         current_spend = apply_spend(spend, spend_status, state.spend if state else None)
-        with_ids = current_spend.join(broadcast_if_small(channels.select("channel_id", "channel_name")),
+        with_ids = current_spend.join(channels.select("channel_id", "channel_name"),
                                       "channel_name", "left")
         stage("fact_marketing_spend", with_ids.select("day", "channel_id", "spend", "channel_name", "batch_id"))
     return StagedLoad(staged, order_status, line_status, spend_status, fact_orders)
@@ -181,7 +181,7 @@ def write_quarantine(store: TableStore, load: StagedLoad, orders: DataFrame, lin
         .unionByName(rejected_rows(LINE_FEED, lines, load.line_status, order_loads=load.orders))
         .unionByName(rejected_rows(SPEND_FEED, spend, load.spend_status))
     )
-    return store.append_replacing("quarantine", rows, ["feed", "batch_id"])
+    return store.append_replacing("quarantine", rows, ["feed", "batch_id"], load.report())
 
 
 def load_and_publish(store: TableStore, orders: DataFrame, lines: DataFrame, spend: DataFrame,
@@ -245,7 +245,7 @@ def erase_customer_orders(spark: SparkSession, root: str, store_root: str | None
     orders, lines = store.read("fact_orders"), store.read("fact_order_items")
     ids = spark.createDataFrame([(int(i),) for i in customer_ids], "customer_id bigint")
     doomed = orders.join(F.broadcast(ids), "customer_id", "left_semi").select("order_id")
-    kept_orders = orders.join(doomed, "order_id", "left_anti")
+    kept_orders = orders.join(F.broadcast(ids), "customer_id", "left_anti")
     kept_lines = lines.join(doomed, "order_id", "left_anti")
     before = {"fact_orders": orders.count(), "fact_order_items": lines.count()}
     staged = [store.stage("fact_orders", kept_orders), store.stage("fact_order_items", kept_lines)]
@@ -305,7 +305,7 @@ def load_warehouse(spark: SparkSession, root: str, store_root: str | None = None
             action()
             report.extend((n, store.rows(n), "ok", None) for n in names)
         except Exception as exc:  # one table's failure must not stop the others
-            message = f"{type(exc).__name__}: {exc}"[:1000]
+            message = f"{type(exc).__name__}: {exc}"
             report.extend((n, store.rows(n), "failed", message) for n in names)
 
     attempt(["dim_date"], lambda: store.replace("dim_date", w.calendar()))
@@ -346,7 +346,9 @@ def rejected_delivery_rows(spark: SparkSession, root: str, store_root: str | Non
         .unionByName(rejected_rows(LINE_FEED, f.lines, line_status, order_loads=order_loads))
         .unionByName(rejected_rows(SPEND_FEED, f.spend, spend_status))
     )
-    store.append_replacing("quarantine", rows, ["feed", "batch_id"])
+    processed = [s.select(F.lit(feed).alias("feed"), "batch_id") for feed, s in
+                 ((ORDER_FEED, order_status), (LINE_FEED, line_status), (SPEND_FEED, spend_status))]
+    store.append_replacing("quarantine", rows, ["feed", "batch_id"], reduce(DataFrame.unionByName, processed))
     return store.read("quarantine")
 
 

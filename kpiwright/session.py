@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,15 +28,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and stream progress.
 
     Uses ``kpiwright.warehouse.dir`` when set, else a folder under the
-    session's ``spark.checkpoint.dir`` (a shared file system on a cluster),
-    else one under the session's SQL warehouse location, where Spark itself
-    keeps managed tables.
+    session's ``spark.checkpoint.dir`` (a shared file system on a cluster).
+    Only a session on one machine may do without both: it then uses the SQL
+    warehouse location.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
     ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not ckpt:
+    if not ckpt and re.match(r"local($|\[)", spark.sparkContext.master):
         ckpt = spark.conf.get("spark.sql.warehouse.dir", None)
     if not ckpt:
         raise RuntimeError(f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a shared folder for written tables")

@@ -135,14 +135,15 @@ class TableStore:
         """Rows of the current version (0 when the table does not exist)."""
         return self.read(name).count() if self.exists(name) else 0
 
-    def append_replacing(self, name: str, df: DataFrame, keys: Sequence[str]) -> int:
-        """New version = old rows whose ``keys`` are not in ``df``, plus ``df``.
+    def append_replacing(self, name: str, df: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> int:
+        """New version = old rows whose ``keys`` are not in ``replaced`` (by default ``df``), plus ``df``.
 
         Used for tables kept across runs (such as a quarantine with one copy
         per delivery): reprocessing a delivery replaces its rows instead of
-        adding a second copy.
+        adding a second copy. With ``replaced``, a delivery that was processed
+        again and left no rows this time loses its old ones.
         """
         if self.exists(name):
             old = self.read(name)
-            df = old.join(df.select(*keys).distinct(), list(keys), "left_anti").unionByName(df)
+            df = old.join((df if replaced is None else replaced).select(*keys).distinct(), list(keys), "left_anti").unionByName(df)
         return self.replace(name, df)
