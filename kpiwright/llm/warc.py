@@ -40,7 +40,7 @@ def write_warc(
     html_col: str = "html",
     least_shared: int = LEAST_SHARED_BYTES,
 ) -> None:
-    """Write one WARC 1.1 record per row as files under ``path``.
+    """Write one WARC 1.1 record per row as gzipped files under ``path``.
 
     Rows with equal payloads of at least ``least_shared`` bytes share one
     ``response`` record, that of the largest id; the others are ``revisit``
@@ -66,7 +66,7 @@ def write_warc(
     )
     same = F.col("id").eqNullSafe(F.col("copy")) & (F.col("digest") == F.col("copied"))
     rows = rows.join(revisits, same, "left")
-    rows.select(_record(F.col("again").isNotNull()).alias("value")).write.option("lineSep", _END * 2).text(path)
+    rows.select(_record(F.col("again").isNotNull()).alias("value")).write.option("lineSep", _END * 2).text(path, compression="gzip")
 
 
 def _record(again: Column) -> Column:
@@ -133,24 +133,25 @@ class WarcReader(DataSourceReader):
             return
         store, _ = fs.FileSystem.from_uri(self.path)
         rows, held = [], 0
-        with io.BufferedReader(store.open_input_file(partition.path), 1 << 20) as stream:
+        with io.BufferedReader(store.open_input_stream(partition.path), 1 << 20) as stream:
             while stream.readline():  # the version line
-                head = _headers(stream)
+                head, _ = _headers(stream)
                 left = int(head[b"content-length"])
                 row = [_value(name, head.get(key)) for name, key in _HEADERS.items()]
                 if all(x in self.wanted.get(name, (x,)) for name, x in zip(_HEADERS, row, strict=True)):
                     size = left
                     if head.get(b"content-type", b"").startswith(b"application/http"):
-                        before = stream.tell()
-                        stream.readline()  # the status line
-                        http = _headers(stream)
-                        left -= stream.tell() - before
+                        status = stream.readline()
+                        http, read = _headers(stream)
+                        left -= len(status) + read
                         size = int(http.get(b"content-length", left))
                     payload = stream.read(left) if self.payload and row[1] != "revisit" else None
                     left = 0 if payload is not None else left
                     rows.append((*row, size, payload))
                     held += 300 + len(payload or b"")
-                stream.seek(left + len(_END) * 2, io.SEEK_CUR)
+                left += len(_END) * 2
+                while left and (skipped := len(stream.read(min(left, 1 << 20)))):
+                    left -= skipped
                 if held > _BATCH_BYTES:
                     yield _batch(rows)
                     rows, held = [], 0
@@ -189,13 +190,16 @@ def read_warc(spark: SparkSession, path: str, *, payload: bool = True) -> DataFr
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
 
 
-def _headers(stream: io.BufferedReader) -> dict[bytes, bytes]:
-    """Header lines up to the blank one, by lower-cased name."""
-    found = {}
-    while line := stream.readline().strip():
+def _headers(stream: io.BufferedReader) -> tuple[dict[bytes, bytes], int]:
+    """Header lines up to the blank one, by lower-cased name, and their bytes."""
+    found, read = {}, 0
+    while line := stream.readline():
+        read += len(line)
+        if not line.strip():
+            break
         name, _, value = line.partition(b":")
         found[name.lower()] = value.strip()
-    return found
+    return found, read
 
 
 def _value(name: str, raw: bytes | None) -> str | None:
