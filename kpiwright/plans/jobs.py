@@ -39,7 +39,8 @@ from kpiwright.operators.deliveries import (
 from kpiwright.plans import reports
 from kpiwright.plans.model import Warehouse
 from kpiwright.session import run_dir
-from kpiwright.sources.feeds import Feeds
+from kpiwright.sources.feeds import Feeds, read_feed
+from kpiwright.sources.generate import SAMPLE_FEEDS, generate_like, write_feeds
 from kpiwright.sources.store import Staged, TableStore
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_ts", "gross", "discount", "net"]
@@ -398,3 +399,17 @@ def quality_report(spark: SparkSession, root: str, store_root: str | None = None
     report = spark.createDataFrame(rows, "check_name string, violations bigint")
     store.replace("quality_report", report, unique_key=["check_name"])
     return store.read("quality_report")
+
+
+# -------------------------------------------------------------------- generation
+
+
+def generate_sample_feeds(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write five synthetic feeds sized like those under ``root``; report each feed's rows and folder.
+
+    The folder can be loaded like real deliveries, for example by :func:`load_warehouse`.
+    """
+    out_root = out_root or run_dir(spark, "sample_feeds")
+    write_feeds(generate_like(spark, root), out_root)
+    rows = [(name, read_feed(spark, out_root, name).count(), out_root) for name in SAMPLE_FEEDS]
+    return spark.createDataFrame(rows, "feed string, rows bigint, folder string")

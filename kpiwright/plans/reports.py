@@ -304,13 +304,3 @@ def channel_comparison(spark: SparkSession, root: str, store_root: str | None =
 def late_arrivals_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     return insights.late_arrivals_daily(Warehouse(spark, root, store_root).feeds.orders)
 
-
-
-# ------------------------------------------------------------------ generation
-
-
-def generate_sample_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Synthetic order feed sized like the given feeds (see :mod:`kpiwright.sources.generate`)."""
-    from kpiwright.sources.generate import generate_like
-
-    return generate_like(spark, root).orders

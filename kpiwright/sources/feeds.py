@@ -25,26 +25,43 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(FEEDS[name]).parquet(feed_path(root, name))
 
 
-def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, name: str, batch_id: int | None = None) -> DataFrame:
     """Read a header CSV export of feed ``name``: bind columns by name, then cast.
 
     Extra columns are ignored; a missing ``discount`` column means no discount
     (0), whereas an explicit empty value stays NULL and is caught by the rules.
+    An export without a ``batch_id`` column is one delivery and needs its number
+    as ``batch_id``. Customers without ``updated_at`` count as last changed when
+    they signed up.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     present = set(raw.columns)
+    if "batch_id" in FEEDS[name].names and "batch_id" not in present and batch_id is None:
+        raise ValueError(f"{path} has no batch_id column: pass the number of the delivery it belongs to")
+    instead = {"discount": F.lit(0), "batch_id": F.lit(batch_id)}
+    if "signup_ts" in present:
+        instead["updated_at"] = F.coalesce("signup_ts", F.lit("1970-01-01"))
     cols = []
     for field in FEEDS[name].fields:
         if field.name in present:
             src = F.col(field.name)
             cols.append(F.when(F.trim(src) == "", None).otherwise(src).cast(field.dataType).alias(field.name))
-        elif name == "order_feed" and field.name == "discount":
-            cols.append(F.lit(0).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            cols.append(instead.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
 
+def import_csv_feeds(spark: SparkSession, exports: dict[str, str], root: str, batch_id: int | None = None) -> None:
+    """Turn header CSV exports into a new feeds folder that every report and load job can read.
+
+    ``exports`` maps feed names to CSV files or folders; feeds it does not name
+    are written empty. ``batch_id`` numbers the delivery of exports that lack it.
+    """
+    for name, schema in FEEDS.items():
+        feed = read_csv_feed(spark, exports[name], name, batch_id) if name in exports else spark.createDataFrame([], schema)
+        feed.write.mode("errorifexists").parquet(feed_path(root, name))
+
+
 @dataclass(frozen=True)
 class Feeds:
     """Lazy handles on the five shop feeds (and the web events) under one folder."""

@@ -44,6 +44,9 @@ def _pick(u: Column, weighted: list[tuple[str, float]]) -> Column:
     return expr.otherwise(weighted[-1][0])
 
 
+SAMPLE_FEEDS = ("customer_feed", "product_feed", "order_feed", "order_line_feed", "spend_feed")
+
+
 @dataclass(frozen=True)
 class SampleFeeds:
     customers: DataFrame
@@ -86,14 +89,21 @@ def generate_feeds(spark: SparkSession, n_customers: int, n_products: int, n_ord
         F.date_format(order_day, "yyyyMMdd").cast("bigint").alias("batch_id"),
     ).withColumn("received_at", F.col("order_ts") + F.expr("INTERVAL 6 HOURS"))
 
-    # 1-3 distinct products per order: consecutive catalog slots from a random start.
-    n_lines = (F.floor(uniform(seed, "lines", "order_id") * 3) + 1).cast("int")
-    first_slot = F.floor(uniform(seed, "product", "order_id") * n_products).cast("bigint")
-    slots = orders.select("order_id", "batch_id", F.explode(F.sequence(F.lit(0), n_lines - 1)).alias("k"),
-                          first_slot.alias("first_slot"))
+    # One to three products per order, drawn without replacement: each later draw is from the
+    # products that are left, so it steps over the slots taken before it.
+    n_lines = F.least(F.floor(uniform(seed, "lines", "order_id") * 3) + 1, F.lit(n_products)).cast("int")
+
+    def draw(k: int) -> Column:
+        return F.floor(uniform(seed, f"product{k}", "order_id") * max(n_products - k, 1)).cast("bigint")
+
+    drawn = orders.select("order_id", "batch_id", draw(0).alias("a"), draw(1).alias("b"), draw(2).alias("c"))
+    drawn = drawn.withColumn("b", F.col("b") + (F.col("b") >= F.col("a")).cast("int"))
+    drawn = drawn.withColumn("c", F.col("c") + (F.col("c") >= F.least("a", "b")).cast("int"))
+    drawn = drawn.withColumn("c", F.col("c") + (F.col("c") >= F.greatest("a", "b")).cast("int"))
+    slots = drawn.select("order_id", "batch_id", F.posexplode(F.slice(F.array("a", "b", "c"), F.lit(1), n_lines)).alias("k", "slot"))
     lines = slots.select(
         "order_id",
-        (F.pmod(F.col("first_slot") + F.col("k"), F.lit(n_products)) + FIRST_PRODUCT_ID).alias("product_id"),
+        (F.col("slot") + FIRST_PRODUCT_ID).alias("product_id"),
         (F.floor(uniform(seed, "qty", "order_id", "k") * 3) + 1).cast("int").alias("qty"),
         "batch_id",
     ).join(products.select("product_id", F.col("base_price").alias("price")), "product_id").select(
@@ -147,6 +157,6 @@ def generate_like(spark: SparkSession, root: str, scale: float = 1.0, seed: int
 
 def write_feeds(feeds: SampleFeeds, out_root: str) -> None:
     """Write generated feeds as Parquet under ``out_root``, one folder per feed."""
-    for name, df in (("customer_feed", feeds.customers), ("product_feed", feeds.products),
-                     ("order_feed", feeds.orders), ("order_line_feed", feeds.lines), ("spend_feed", feeds.spend)):
+    frames = (feeds.customers, feeds.products, feeds.orders, feeds.lines, feeds.spend)
+    for name, df in zip(SAMPLE_FEEDS, frames, strict=True):
         df.write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/{name}.parquet")

@@ -11,7 +11,10 @@ a restart changes nothing and the stream ends equal to a full reload.
 Summaries are refreshed incrementally: only the days a micro-batch touches
 (the day of every accepted order, the previous day of an order that moved,
 and every spend day) are recomputed from the facts and swapped into the
-stored table. No row is dropped for arriving late, so no watermark is needed.
+stored table. The touched days are written down before the facts change and
+crossed off after the daily tables have followed, so a restart in between
+still knows the old day of an order that moved. No row is dropped for
+arriving late, so no watermark is needed.
 Stream progress lives in a checkpoint folder under the store, so a restart
 resumes at the first file not yet committed.
 """
@@ -39,6 +42,8 @@ from kpiwright.sources.feeds import feed_path, read_feed
 from kpiwright.sources.store import TableStore
 
 FEED_COLUMN = "_feed"
+# Days that the facts may have changed on and the daily tables do not show yet.
+OPEN_DAYS = "open_days"
 
 
 def delivery_stream(spark: SparkSession, root: str, feeds: Sequence[str] = FACT_FEEDS,
@@ -76,7 +81,11 @@ def _read_state(store: TableStore, spark: SparkSession) -> FactState | None:
 
 
 def _touched_days(previous: FactState | None, new_orders: DataFrame, spend: DataFrame) -> DataFrame:
-    """Days whose figures a micro-batch can change (bounded by the calendar)."""
+    """Days whose figures a micro-batch can change (bounded by the calendar).
+
+    Rows of deliveries that are then rejected count too: their days are
+    recomputed to the same figures.
+    """
     days = new_orders.select(day_of("order_ts").alias("day")).unionByName(spend.select("day"))
     if previous is not None:
         moved = previous.orders.join(new_orders.select("order_id"), "order_id", "left_semi")
@@ -125,17 +134,13 @@ class DeliveryApplier:
             channels = store.read("dim_channel")
         else:
             channels = spark.createDataFrame([], "channel_id bigint, channel_name string")
-        load = load_and_publish(store, rows[ORDER_FEED], rows[LINE_FEED], rows[SPEND_FEED], customers,
-                                channels, previous, self.feeds)
-        accepted_orders = rows[ORDER_FEED].join(
-            F.broadcast(load.order_status.where(~F.col("rejected")).select("batch_id")), "batch_id", "left_semi"
-        )
-        accepted_spend = rows[SPEND_FEED].join(
-            F.broadcast(load.spend_status.where(~F.col("rejected")).select("batch_id")), "batch_id", "left_semi"
-        )
-        # Version folders never change once written, so the previous state
-        # stays readable after the new facts are published.
-        touched = _touched_days(previous, accepted_orders, accepted_spend)
+        touched = _touched_days(previous, rows[ORDER_FEED], rows[SPEND_FEED])
+        if store.exists(OPEN_DAYS):
+            touched = touched.unionByName(store.read(OPEN_DAYS)).distinct()
+        store.replace(OPEN_DAYS, touched)
+        touched = store.read(OPEN_DAYS)
+        load_and_publish(store, rows[ORDER_FEED], rows[LINE_FEED], rows[SPEND_FEED], customers, channels, previous,
+                         self.feeds)
         orders = store.read("fact_orders").join(F.broadcast(touched), day_of("order_ts") == touched["day"],
                                                 "left_semi")
         if store.exists("fact_marketing_spend"):
@@ -147,6 +152,7 @@ class DeliveryApplier:
             _swap_days(store, "kpi_daily", kpis.kpi_daily(orders), touched)
         if "daily_summary" in self.daily_tables:
             _swap_days(store, "daily_summary", kpis.daily_summary(orders, spend), touched)
+        store.replace(OPEN_DAYS, touched.limit(0))
 
 
 def run_stream(spark: SparkSession, root: str, store_root: str, feeds: Sequence[str],

@@ -4,11 +4,12 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from kpiwright.operators import cohorts, conform, kpis
-from kpiwright.plans import model, reports
-from kpiwright.sources.feeds import read_csv_feed, read_feed, write_csv
+from kpiwright.plans import jobs, model, reports
+from kpiwright.sources.feeds import import_csv_feeds, read_csv_feed, read_feed, write_csv
 from kpiwright.sources.generate import generate_feeds
 from kpiwright.sources.store import DuplicateKeyError, TableStore
 from tests.conftest import data_dir
@@ -72,6 +73,40 @@ def test_missing_discount_column_means_no_discount(spark, scratch_dir):
     assert row["discount"] == Decimal("0.00") and row["order_ts"] == dt.datetime(2022, 1, 5, 9)
 
 
+def test_csv_exports_without_delivery_columns_load_whole(spark, scratch_dir):
+    """Customers and orders are made up for the test."""
+    exports = {"customer_feed": os.path.join(scratch_dir, "customers"), "order_feed": os.path.join(scratch_dir, "orders")}
+    write_csv(spark.createDataFrame([(1, "a@example.com", "UK", "2022-01-01")], "customer_id int, email string, country string, signup_ts string"),
+              exports["customer_feed"])
+    write_csv(spark.createDataFrame([(7, 1, "2022-01-05", "10.00", "1.00"), (8, 1, "2022-01-06", "20.00", "0.00")],
+                                    "order_id int, customer_id int, order_ts string, gross string, discount string"), exports["order_feed"])
+    with pytest.raises(ValueError, match="batch_id"):
+        read_csv_feed(spark, exports["order_feed"], "order_feed")
+    root, store = os.path.join(scratch_dir, "feeds"), os.path.join(scratch_dir, "store")
+    import_csv_feeds(spark, exports, root, batch_id=20220107)
+    report = {r["table_name"]: (r["status"], r["rows"]) for r in jobs.load_warehouse(spark, root, store).collect()}
+    assert report["fact_orders"] == ("ok", 2)
+    assert TableStore(spark, store).read("dim_customer").first()["country"] == "UK"
+
+
+def test_sample_feeds_load_like_deliveries(spark, scratch_dir):
+    out, store = os.path.join(scratch_dir, "sample"), os.path.join(scratch_dir, "store")
+    written = {r["feed"]: r["rows"] for r in jobs.generate_sample_feeds(spark, data_dir("sf0.001"), out).collect()}
+    loaded = {r["table_name"]: r["rows"] for r in jobs.load_warehouse(spark, out, store).collect()}
+    assert loaded["dim_customer"] == written["customer_feed"]
+    assert loaded["fact_orders"] == written["order_feed"] > 0
+    assert loaded["fact_order_items"] == written["order_line_feed"] > written["order_feed"]
+    assert loaded["fact_marketing_spend"] == written["spend_feed"]
+
+
+def test_generated_orders_hold_distinct_products_from_all_over_the_catalogue(spark):
+    lines = generate_feeds(spark, 50, 40, 2000, "2022-01-01", "2022-03-31", seed=7).lines
+    per_order = lines.groupBy("order_id").agg(F.count("*").alias("n"), F.countDistinct("product_id").alias("products"),
+                                              (F.max("product_id") - F.min("product_id")).alias("apart"))
+    assert per_order.where("n != products or n > 3").count() == 0
+    assert per_order.where("n > 1 and apart > 5").count() > per_order.where("n > 1").count() / 2
+
+
 def test_generator_ignores_partitioning(spark):
     a = generate_feeds(spark, 50, 10, 200, "2022-01-01", "2022-03-31", seed=7)
     b = generate_feeds(spark, 50, 10, 200, "2022-01-01", "2022-03-31", seed=7)
