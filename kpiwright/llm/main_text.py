@@ -19,8 +19,11 @@ from kpiwright.llm.labelled_pages import PAGES
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>|<[!?][^>]*>""", re.DOTALL)
 _CUE = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: What decides where a script ends: one that it writes out within a comment has an end tag of its own.
+_SCRIPT = re.compile(r"<!--(?!-*>)|-->|<(/?)script(?=[\s/>])[^>]*>?", re.IGNORECASE)
 #: Elements whose content is never text of the page.
 _SILENT = frozenset("script style title noscript template textarea iframe svg math object select option".split())
+_SILENT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in _SILENT}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that run within a line; all others begin and end a block.
 _INLINE = frozenset(
@@ -74,15 +77,29 @@ def _cue(attributes: str) -> str:
     return "boilerplate" if names & _BOILERPLATE else "content" if names & _CONTENT else "none"
 
 
+def _after_silent(source: str, name: str, at: int) -> int:
+    """Where a silent element ends whose content begins at ``at``; nothing but its own end tag counts as markup there."""
+    if name != "script":
+        end = _SILENT_END[name].search(source, at)
+        return end.end() if end else len(source)
+    comment = inner = False
+    for mark in _SCRIPT.finditer(source, at):
+        if mark[1] is None:
+            comment = mark[0] == "<!--"
+            inner = inner and comment
+        elif not mark[1]:
+            inner = comment
+        elif inner:
+            inner = False
+        else:
+            return mark.end()
+    return len(source)
+
+
 def parse(source: str) -> Page:
-    page, stack, at, silent, links = Page(), [("", 0)], 0, "", 0
-    for tag in _TAG.finditer(source):
+    page, stack, at, links = Page(), [("", 0)], 0, 0
+    while tag := _TAG.search(source, at):
         name = (tag[2] or "").lower()
-        if silent:
-            if not (tag[1] and name == silent):
-                continue
-            silent, at = "", tag.end()
-            continue
         if tag.start() > at:
             _add(page, stack[-1][1], source[at : tag.start()], links)
         at = tag.end()
@@ -102,7 +119,8 @@ def parse(source: str) -> Page:
         if name in _VOID:
             continue
         if name in _SILENT:
-            silent = name if not tag[3].endswith("/") else ""
+            if not tag[3].endswith("/"):
+                at = _after_silent(source, name, at)
             continue
         ends = _ENDS.get(name, ()) if name not in _P_ENDS else ("p",)
         for i in range(len(stack) - 1, 0, -1) if ends else ():
@@ -122,7 +140,7 @@ def parse(source: str) -> Page:
             node = len(page.parent) - 1
         links += name == "a"
         stack.append((name, node))
-    if at < len(source) and not silent:
+    if at < len(source):
         _add(page, stack[-1][1], source[at:], links)
     return page
 

@@ -183,6 +183,20 @@ def test_main_text_of_new_pages():
     assert main_text.extract(None, model) == main_text.extract("", model) == main_text.extract("<p", model) == ""
 
 
+def test_scripts_end_at_their_own_end_tag_only():
+    model = main_text.train()
+    scripts = [
+        "for(i=0;i<n;i++)f(i)",
+        "a=b<c;d='it",
+        'var t="</p>";if(x<y)z="</scripty>"',
+        "<!-- document.write('<script src=a></script>') //-->",
+        "<!-- hidden from old browsers",
+    ]
+    for script in scripts:
+        page = f"<body><article><p>First part of the text.</p><script>{script}</SCRIPT ><p>Second part of the text.</p></article></body>"
+        assert main_text.extract(page, model) == "First part of the text.\nSecond part of the text."
+
+
 def test_toxicity_learns_words_from_labels(spark, empty):
     rows = [(prose(i, 30) + (" zorgling grumpf zorglings" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(200)]
     model = toxicity.fit_toxicity(spark.createDataFrame([*rows, (None, 0), ("", None)], "text string, toxic int"))
