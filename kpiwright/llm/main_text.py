@@ -22,14 +22,20 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: What decides where a script ends: one that it writes out within a comment has an end tag of its own.
 _SCRIPT = re.compile(r"<!--(?!-*>)|-->|<(/?)script(?=[\s/>])[^>]*>?", re.IGNORECASE)
 #: Elements whose content is never text of the page.
-_SILENT = frozenset("script style title noscript template textarea iframe svg math object select option".split())
+_SILENT = frozenset("script style title noscript template textarea iframe svg object select datalist".split())
 _SILENT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in _SILENT}
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that hold nothing. An option outside a list of choices counts as one, since its end tag may be missing.
+_VOID = frozenset("area base br col embed hr img input link meta option source track wbr".split())
 #: Elements that run within a line; all others begin and end a block.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label link mark meta q ruby rp rt s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+#: Elements of formulas; they run within a line and belong to the text around them, whatever their classes.
+_FORMULA = frozenset(
+    "math annotation maction annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 #: An element of the first kind ends an open one of the second kind, unless a third one lies between.
 _P_ENDS = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
@@ -105,7 +111,7 @@ def parse(source: str) -> Page:
         at = tag.end()
         if not name:
             continue
-        block = name not in _INLINE
+        block = name not in _INLINE and name not in _FORMULA
         if block and page.blocks[-1]:
             page.blocks.append([])
         if tag[1]:
@@ -130,7 +136,7 @@ def parse(source: str) -> Page:
             elif stack[i][0] in _FENCE:
                 break
         node = stack[-1][1]
-        if block or (tag[3] and name != "a" and _CUE.search(tag[3])) or name == "label":
+        if block or (tag[3] and name != "a" and name not in _FORMULA and _CUE.search(tag[3])) or name == "label":
             page.parent.append(node)
             page.kind.append(_KINDS.get(name, "other"))
             page.cue.append(_cue(tag[3]) if tag[3] else "none")
@@ -231,7 +237,8 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html", into: str = "
 
     Null and empty pages, and pages without an article, give an empty text.
     Broken markup is read as browsers do in the common cases (unclosed
-    paragraphs, list items and cells, stray end tags). The model is trained on
+    paragraphs, list items and cells, stray end tags). Formulas give the text of
+    their symbols in order, within their line. The model is trained on
     ``labelled_pages`` unless another one is given.
     """
     with_python(pages)

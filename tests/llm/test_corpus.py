@@ -197,6 +197,14 @@ def test_scripts_end_at_their_own_end_tag_only():
         assert main_text.extract(page, model) == "First part of the text.\nSecond part of the text."
 
 
+def test_formulas_stay_and_open_options_cost_nothing():
+    model = main_text.train()
+    formula = "<math class=tex display=inline><mrow><mi>E</mi> <mo>=</mo> <mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow></math>"
+    for options in ("<datalist id=d><option value=a><option value=b></datalist>", "<select><option>One<option>Two</select>", "<option value=a><option value=b>"):
+        page = f"<body><article><p>Energy is {formula} at rest.</p>{options}<p>The second part of the text.</p></article></body>"
+        assert main_text.extract(page, model) == "Energy is E = mc2 at rest.\nThe second part of the text."
+
+
 def test_toxicity_learns_words_from_labels(spark, empty):
     rows = [(prose(i, 30) + (" zorgling grumpf zorglings" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(200)]
     model = toxicity.fit_toxicity(spark.createDataFrame([*rows, (None, 0), ("", None)], "text string, toxic int"))
