@@ -45,10 +45,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that a mixture by source weights uses, with the words it takes from each."""
-    _, summary = mixing.mix(docs)
-    taken = summary.groupBy(F.col("doc_id").alias("mixed")).agg(F.sum("taken").alias("taken")).where("taken > 0")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("mixed"))).select(*docs.columns, "taken")
+    """A mixture by source weights: the pieces of documents that fill each slot of each shard, repeats included.
+
+    ``taken`` is the number of words in a piece; ``n_chars`` is its length.
+    """
+    mixed = mixing.mixed_texts(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed.select(*docs.columns, F.col("words").alias("taken"), "shard", "slot", "at", "first_word")
 
 
 STAGES = [

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
-from kpiwright.llm.common import saved, with_python
+from kpiwright.llm.common import let, saved, with_python
 
 WEIGHTS = (5, 2, 1)
 #: Words in a block, and blocks in an output shard.
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
 MOST_REPEATS = 3
+_SPACE = r"\x20\x09-\x0D"
 #: Parts into which every source is cut to number its words without one long scan.
 PARTS = 256
 
@@ -97,6 +98,7 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
     weights: tuple[int, ...] = WEIGHTS,
     block_words: int = BLOCK_WORDS,
     shard_blocks: int = SHARD_BLOCKS,
@@ -114,20 +116,22 @@ def mix(
     source's total is exact.
 
     The first result has one row per shard, slot and piece of a document:
-    ``shard, slot, source_no, block, row, first_word, words`` (``first_word``
-    counts from the start of the document). The second has one row per document:
+    ``shard, slot, at, source_no, block, row, first_word, words`` (``at`` counts
+    words from the start of the slot, ``first_word`` from the start of the
+    document). The second has one row per document:
     ``row``, the id, ``size``, ``source_size``, ``target`` and ``taken``, the words
     that the mixture takes from it, repeats counted, at most three times its
     size. ``row`` numbers the rows, since ids may repeat or be null; it is the
-    order of ``docs`` as read. Sources weigh in the order of their names' code
+    order of ``docs`` as read, or column ``row_col`` if given, a unique number. Sources weigh in the order of their names' code
     points, null last. Equal tables give equal mixtures. An empty table gives
     none. Sources are a catalogue of a few thousand names at most: their sizes
     pass through the driver, documents never do.
     """
     spark = with_python(docs)
-    size = F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), F.xxhash64(text_col).alias("hash"))
-    rows = rows.withColumns({"part": F.pmod(F.xxhash64(F.lit(seed), "id", "hash"), F.lit(PARTS)), "row": F.monotonically_increasing_id()})
+    size = F.coalesce(F.regexp_count(text_col, F.lit(f"[^{_SPACE}]+")), F.lit(0)).cast("long")
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), F.xxhash64(text_col).alias("hash"), row.alias("row"))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "id", "hash"), F.lit(PARTS)))
     rows = saved(rows, "mix_rows")
 
     parts = rows.groupBy("source", "part").agg(F.sum("size").alias("words"))
@@ -157,7 +161,7 @@ def mix(
     )
     taken = pieces.join(_slots(plan, block_words, shard_blocks, seed), ["source_no", "block"])
     words = F.least("held", F.col("take") - F.col("at"))
-    taken = taken.where(words > 0).select("shard", "slot", "source_no", "block", "row", "first_word", words.alias("words"))
+    taken = taken.where(words > 0).select("shard", "slot", "at", "source_no", "block", "row", "first_word", words.alias("words"))
     sums = taken.groupBy("row").agg(F.sum("words").alias("taken"))
     summary = (
         placed.join(plan, "source_no")
@@ -167,6 +171,34 @@ def mix(
     return taken, summary
 
 
+def mixed_texts(docs: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
+    """The mixture that ``mix`` plans, as texts: one row per shard, slot and piece of a document.
+
+    Every row has the columns of its document, with only the piece's words in
+    ``text_col`` and the space between them as it was, and besides ``shard``,
+    ``slot``, ``at``, ``first_word`` and ``words``. What the mixture takes several
+    times is there several times. A shard's rows lie together, by slot and place.
+    ``options`` are those of ``mix``.
+    """
+    # Saved, since a second reading may number the rows otherwise.
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_texts")
+    pieces, _ = mix(rows, text_col=text_col, row_col="_row", **options)
+    place = ["shard", "slot", "at", "first_word", "words"]
+    wanted = pieces.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct(*place)).alias("_pieces"))
+
+    def cut(words: Column) -> Column:
+        def piece(p: Column) -> Column:
+            text = F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), "")
+            return F.struct(F.rtrim(text, F.lit(" \t\n\x0b\f\r")).alias("_text"), *[p[c].alias(c) for c in place])
+
+        return F.transform("_pieces", piece)
+
+    words = F.regexp_extract_all(text_col, F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), 0)
+    found = rows.join(wanted.hint("shuffle_hash"), "_row").withColumn("_piece", F.explode(let(words, cut)))
+    found = found.select(*[F.col("_piece._text").alias(c) if c == text_col else F.col(c) for c in docs.columns], *[f"_piece.{c}" for c in place])
+    return found.repartition("shard").sortWithinPartitions("shard", "slot", "at")
+
+
 def _slots(plan: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """Each pass of each block that the mixture takes, with its shard, slot and words."""
     run = 1 << 16

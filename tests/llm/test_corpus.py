@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kpiwright.llm import decontamination, fingerprints, main_text, mixing, near_duplicates, repeats, secrets, token_counts, toxicity, warc
 
 WORDS = "river stone cloud amber field winter lantern copper meadow harbour violin thunder".split()
@@ -142,6 +143,27 @@ def test_mixture_meets_targets_exactly(docs, empty):
     assert mixing.targets([10, 1000, 10]) == [30.0, 960.0, 30.0]
 
 
+def test_mixed_texts_hold_sources_by_weight(spark, empty):
+    rows = [(i, "\n" + prose(i, 50 + i % 7 * 30).replace(" ", "  ", 3) + " ", None, f"s{i % 3}", 0, None, None) for i in range(90)]
+    docs = spark.createDataFrame([*rows, rows[0], (None, None, None, "s1", 0, None, None)], SCHEMA)
+    found = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    got, texts, slots = Counter(), {r[0]: r[1] for r in rows}, {}
+    for r in found:
+        assert r.text in texts[r.doc_id] and r.text.split() == texts[r.doc_id].split()[r.first_word : r.first_word + r.taken]
+        assert r.n_chars == len(r.text)
+        got[r.source] += len(r.text.split())
+        slots.setdefault((r.shard, r.slot), []).append((r.at, r.taken))
+    sizes = Counter()
+    for r in [*rows, rows[0]]:
+        sizes[r[3]] += len(r[1].split())
+    wanted = mixing.targets([sizes[s] for s in sorted(sizes)])
+    assert all(abs(got[s] - n) <= 1 for s, n in zip(sorted(sizes), wanted, strict=True))
+    for held in slots.values():
+        held.sort()
+        assert all(a + n == b for (a, n), (b, _) in zip(held, held[1:], strict=False)) and held[0][0] == 0
+    assert corpus_pipeline.mix_sources(spark, empty, "").count() == 0
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     big = "é\r\n\r\nWARC/1.1\r\n" * 100
     pages = [(1, "http://a.example/\r\nx", big), (2, None, big), (3, "u", big), (4, "u", "short"), (5, "u", "short"), (6, "u", None)]
