@@ -23,7 +23,8 @@ def anchors(text: Column, kmer: int = KMER) -> Column:
     ``at`` numbers the words from 0. A run of ``kmer`` words is an anchor when
     its least word hash stands first or last in it. That depends on these words
     alone, so a passage keeps its anchors wherever it moves, at the same
-    distances from each other. Texts of fewer words have each word as an anchor.
+    distances from each other. A text without such a run, which has five words
+    at most, has each word as an anchor.
     """
     hashes = F.transform(F.split(F.trim(F.regexp_replace(text, r"^\s+", "")), r"\s+"), lambda w: F.xxhash64(w))
 
@@ -36,7 +37,8 @@ def anchors(text: Column, kmer: int = KMER) -> Column:
             return F.struct(i.alias("at"), F.xxhash64(*[h[i + j] for j in range(kmer)]).alias("hash"))
 
         runs = F.transform(F.filter(F.sequence(F.lit(0), F.size(h) - kmer), closed), anchor)
-        return F.when(F.size(h) >= kmer, runs).otherwise(F.transform(h, lambda w, i: F.struct(i.alias("at"), w.alias("hash"))))
+        single = F.transform(h, lambda w, i: F.struct(i.alias("at"), w.alias("hash")))
+        return F.when(F.size(h) >= kmer, let(runs, lambda r: F.when(F.size(r) > 0, r).otherwise(single))).otherwise(single)
 
     return F.when(F.length(F.trim(text)) > 0, let(hashes, chosen)).otherwise(F.array().cast("array<struct<at:int,hash:bigint>>"))
 

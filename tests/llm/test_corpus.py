@@ -188,6 +188,12 @@ def test_fingerprints_follow_the_text(docs):
     assert {(x["at"] + 2, x["hash"]) for x in moved.a} <= {(x["at"], x["hash"]) for x in moved.b}
 
 
+def test_texts_of_a_few_words_have_anchors(spark):
+    for n in (3, 4, 5, 6):
+        rows = spark.createDataFrame([(prose(seed, n),) for seed in range(40)], "text string").select(fingerprints.sketch(F.col("text")).alias("s")).collect()
+        assert all(r.s for r in rows) and len({str(r.s) for r in rows}) == 40
+
+
 def test_next_row_crosses_ranges(spark):
     rows = spark.createDataFrame([(i * i, f"t{i}") for i in range(50)], "id long, text string")
     placed, _ = fingerprints.with_next(rows, "id", "text", range_rows=7)
