@@ -11,8 +11,14 @@ from kpiwright.llm.common import let, saved
 
 #: Words in a k-mer.
 KMER = 4
-#: Anchors that a fingerprint keeps: the least by hash, a fair sample of all.
-KEPT = 64
+#: A fingerprint keeps one anchor in so many, those with the least hashes, which is one in about 16 words.
+RATE = 8
+#: Anchors that it keeps at least, if the text has them.
+LEAST = 64
+#: Words by which the distance of two anchors may differ between texts that share them.
+DRIFT = 32
+_PLACE = (1 << 32) - 1
+_BELOW = (1 << 63) // RATE
 #: Rows that one range of ids holds when rows look at their neighbours.
 RANGE_ROWS = 4000
 
@@ -43,24 +49,66 @@ def anchors(text: Column, kmer: int = KMER) -> Column:
     return F.when(F.length(F.trim(text)) > 0, let(hashes, chosen)).otherwise(F.array().cast("array<struct<at:int,hash:bigint>>"))
 
 
-def sketch(text: Column, kmer: int = KMER, kept: int = KEPT) -> Column:
-    """The ``kept`` least anchor hashes of the whole text, in 32 bits, sorted; null counts as empty."""
-    hashes = F.transform(anchors(F.coalesce(text, F.lit("")), kmer), lambda a: a["hash"].bitwiseAND(F.lit(0xFFFFFFFF)))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, kept)
+def sketch(text: Column, kmer: int = KMER) -> Column:
+    """The anchors of a text with the least hashes, each with its first place; null counts as empty.
+
+    They are sorted numbers: 31 bits of hash above 32 bits of place. Their count
+    grows with the text, so a passage leaves its trace in texts of any length.
+    """
+    packed = F.transform(
+        anchors(F.coalesce(text, F.lit("")), kmer), lambda a: F.shiftleft(a["hash"].bitwiseAND(F.lit((1 << 31) - 1)), 32) + a["at"]
+    )
+
+    def first(s: Column) -> Column:
+        return F.filter(s, lambda x, i: (i == 0) | (_hash(x) != F.coalesce(_hash(F.get(s, i - 1)), F.lit(-1))))
+
+    return F.filter(let(F.sort_array(packed), first), lambda x, i: (i < LEAST) | (x < _BELOW))
+
+
+def _hash(x: Column) -> Column:
+    return F.shiftright(x, 32)
 
 
 def fingerprint(sketch: Column) -> Column:
-    """A sketch as a string of eight hex digits for each anchor."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+    """A sketch as a string of eight hex digits of hash and eight of place for each anchor."""
+    return F.array_join(F.transform(sketch, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Estimated share of anchors that two texts have in common in the same arrangement; 1 for two texts without any.
+
+    Shared anchors count when they lie at the same distances from each other in
+    both texts, give or take ``DRIFT`` words; of several such groups the largest
+    counts. So a passage may move as a whole and small insertions do no harm,
+    but texts with their sections in another order are less alike.
+    """
+
+    def limit(s: Column) -> Column:
+        """Up to here a sketch has all anchors of its text."""
+        return F.when(F.size(s) < LEAST, (1 << 63) - 1).otherwise(F.greatest(F.lit(_BELOW - 1), F.get(s, F.size(s) - 1).bitwiseOR(F.lit(_PLACE))))
+
+    def compared(both: Column) -> Column:
+        most = F.least(limit(both["a"]), limit(both["b"]))
+        # Places stay below 2**31, so an anchor of ``b`` follows the same one of ``a``.
+        ours, theirs = F.filter(both["a"], lambda x: x <= most), F.transform(F.filter(both["b"], lambda x: x <= most), lambda x: x + (1 << 31))
+        return let(F.sort_array(F.concat(ours, theirs)), share)
+
+    def share(s: Column) -> Column:
+        shifts = F.transform(s, lambda x, i: F.when(_hash(x) == _hash(F.get(s, i + 1)), F.get(s, i + 1) - x))
+        agreeing = let(F.array_compact(shifts), lambda d: F.struct(F.size(d).alias("all"), F.greatest(_most(d, 0), _most(d, DRIFT)).alias("most")))
+        return F.when(F.size(s) == 0, 1.0).otherwise(let(agreeing, lambda n: n["most"] / (F.size(s) - n["all"])))
+
+    return let(F.struct(a.alias("a"), b.alias("b")), compared)
 
 
-def likeness(a: Column, b: Column, kept: int = KEPT) -> Column:
-    """Estimated share of anchors that two texts have in common; 1 for two texts without any."""
+def _most(shifts: Column, offset: int) -> Column:
+    """How many of the shifts fall into the fullest of the ranges of twice ``DRIFT`` that begin at ``offset``."""
 
-    def share(both: Column) -> Column:
-        return F.when(F.size(both) == 0, 1.0).otherwise(F.size(F.array_intersect(F.array_intersect(a, b), both)) / F.size(both))
+    def longest(g: Column) -> Column:
+        starts = F.array_compact(F.transform(g, lambda x, i: F.when((i == 0) | (x != F.coalesce(F.get(g, i - 1), F.lit(-1))), i)))
+        return let(starts, lambda at: F.array_max(F.transform(at, lambda x, i: F.coalesce(F.get(at, i + 1), F.size(g)) - x)))
 
-    return let(F.slice(F.sort_array(F.array_union(a, b)), 1, kept), share)
+    return F.coalesce(let(F.sort_array(F.transform(shifts, lambda x: F.floor((x + offset) / (2 * DRIFT)))), longest), F.lit(0))
 
 
 def with_next(rows: DataFrame, order: str, value: str, *, range_rows: int = RANGE_ROWS) -> tuple[DataFrame, WindowSpec]:

@@ -188,6 +188,27 @@ def test_fingerprints_follow_the_text(docs):
     assert {(x["at"] + 2, x["hash"]) for x in moved.a} <= {(x["at"], x["hash"]) for x in moved.b}
 
 
+def test_likeness_sees_passages_and_their_order(spark):
+    def numbered(start, n):
+        return " ".join(f"w{i}" for i in range(start, start + n))
+
+    shared, text = numbered(0, 200), numbered(0, 2000)
+    pairs = [
+        (f"{numbered(10**5, 15000)} {shared} {numbered(2 * 10**5, 5000)}", f"{numbered(3 * 10**5, 4000)} {shared} {numbered(4 * 10**5, 16000)}"),
+        (text, f"{numbered(1000, 1000)} {numbered(0, 1000)}"),
+        (text, f"{numbered(0, 1000)} some new words {numbered(1000, 1000)}"),
+        (text, text),
+        (numbered(0, 20), numbered(50, 20)),
+        ("", None),
+    ]
+    a, b = (fingerprints.sketch(F.col(c)) for c in "ab")
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string").select("i", a.alias("a"), b.alias("b"))
+    found = [r.n for r in rows.select("i", fingerprints.likeness(F.col("a"), F.col("b")).alias("n")).orderBy("i").collect()]
+    assert 0.002 < found[0] < 0.01
+    assert 0.35 < found[1] < 0.65 and found[2] > 0.95
+    assert found[3:] == [1.0, 0.0, 1.0]
+
+
 def test_texts_of_a_few_words_have_anchors(spark):
     for n in (3, 4, 5, 6):
         rows = spark.createDataFrame([(prose(seed, n),) for seed in range(40)], "text string").select(fingerprints.sketch(F.col("text")).alias("s")).collect()
