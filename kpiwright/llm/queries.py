@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwright.llm import decontamination, fingerprints, main_text, mixing, near_duplicates, repeats, secrets, token_counts, toxicity, warc
+from kpiwright.llm import (
+    decontamination,
+    filter_audit,
+    fingerprints,
+    main_text,
+    mixing,
+    near_duplicates,
+    neighbours,
+    repeats,
+    secrets,
+    token_counts,
+    toxicity,
+    vector_codes,
+    warc,
+)
 from kpiwright.llm.common import table
 from kpiwright.session import run_dir
 
@@ -122,3 +137,31 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose five-word shingles overlap by 80 percent or more, by component."""
     return near_duplicates.group_near_duplicates(table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of eight entries, with the error that the code makes, also summed by label."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    found = vector_codes.compress_vectors(vectors)
+    digest = hashlib.sha256(",".join(map(str, found.components())).encode()).hexdigest()
+    by_label = found.codes.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return found.codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"),
+        F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    index = neighbours.index_vectors(table(spark, folder, "embeddings"))
+    return neighbours.nearest_neighbours(index, index.rows.where("id % 50 = 0"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per language, in every order, and how many good and toxic documents go with it."""
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    failed = filter_audit.failures(table(spark, folder, "documents"))
+    return filter_audit.audit_filters(failed.join(labels, F.col("id") == F.col("doc_id"), "left"))
