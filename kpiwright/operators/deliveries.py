@@ -117,6 +117,11 @@ def _accepted_batches(status: DataFrame) -> DataFrame:
     return F.broadcast(status.where(~F.col("rejected")).select("batch_id"))
 
 
+def accepted_rows(deliveries: DataFrame, status: DataFrame) -> DataFrame:
+    """The rows of deliveries that ``status`` does not reject."""
+    return deliveries.join(_accepted_batches(status), "batch_id", "left_semi")
+
+
 # --------------------------------------------------------------------- orders
 
 
@@ -180,7 +185,7 @@ def _latest_orders(rows: DataFrame) -> DataFrame:
 
 def apply_orders(deliveries: DataFrame, status: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Current orders after applying the accepted deliveries of ``status`` (on top of ``state``)."""
-    accepted = deliveries.join(_accepted_batches(status), "batch_id", "left_semi").select(
+    accepted = accepted_rows(deliveries, status).select(
         "order_id",
         "customer_id",
         "order_ts",
@@ -246,7 +251,7 @@ def line_delivery_status(lines: DataFrame, order_loads: DataFrame) -> DataFrame:
 
 def apply_lines(deliveries: DataFrame, status: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Current lines after applying the accepted deliveries; each replaces its (order_id, product_id)."""
-    accepted = deliveries.join(_accepted_batches(status), "batch_id", "left_semi").select(
+    accepted = accepted_rows(deliveries, status).select(
         "order_id", "product_id", "qty", "price", "batch_id"
     )
     if state is not None:
@@ -292,7 +297,7 @@ def spend_delivery_status(spend: DataFrame) -> DataFrame:
 
 def apply_spend(deliveries: DataFrame, status: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Current spend after applying the accepted deliveries; each replaces its (day, channel_name)."""
-    accepted = deliveries.join(_accepted_batches(status), "batch_id", "left_semi").select(*SPEND_STATE_COLUMNS)
+    accepted = accepted_rows(deliveries, status).select(*SPEND_STATE_COLUMNS)
     if state is not None:
         accepted = accepted.unionByName(state.select(*SPEND_STATE_COLUMNS))
     current = accepted.groupBy("day", "channel_name").agg(_latest("spend"), F.max("batch_id").alias("batch_id"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -26,7 +26,7 @@ from kpiwright.operators.deliveries import (
     LINE_FEED,
     ORDER_FEED,
     SPEND_FEED,
-    FactState,
+    accepted_rows,
     apply_lines,
     apply_orders,
     apply_spend,
@@ -129,8 +129,33 @@ class StagedLoad:
         return delivery_report(self.order_status, self.line_status, self.spend_status)
 
 
+def delivery_bucket() -> Column:
+    """The bucket of quarantined rows: the month of their delivery, whose number is yyyymmdd."""
+    return F.expr("batch_id div 100")
+
+
+def order_bucket(spark: SparkSession) -> Column:
+    """The bucket of an order and its lines: a range of order ids.
+
+    Shops number their orders as they come in, so one day's deliveries touch few
+    buckets. The session setting ``kpiwright.orders.per.bucket`` sets the size; keep
+    it for as long as a store is in use.
+    """
+    return F.expr(f"order_id div {int(spark.conf.get('kpiwright.orders.per.bucket', '1000000'))}")
+
+
+def _buckets_of(rows: DataFrame) -> list[int]:
+    """The buckets that ``rows`` of orders or lines fall into; few, as each holds many orders."""
+    return [r[0] for r in rows.select(order_bucket(rows.sparkSession)).distinct().collect()]
+
+
+def stored_orders(store: TableStore, rows: DataFrame) -> DataFrame | None:
+    """The stored orders in the buckets of ``rows``, or None before the first load."""
+    return store.read("fact_orders", _buckets_of(rows)) if store.exists("fact_orders") else None
+
+
 def stage_fact_load(store: TableStore, orders: DataFrame, lines: DataFrame, spend: DataFrame,
-                    customers: DataFrame, channels: DataFrame, state: FactState | None = None,
+                    customers: DataFrame, channels: DataFrame, merge: bool = False,
                     feeds: tuple[str, ...] = (ORDER_FEED, LINE_FEED, SPEND_FEED)) -> StagedLoad:
     """Apply deliveries step by step, writing each step once and reading it back.
 
@@ -139,39 +164,45 @@ def stage_fact_load(store: TableStore, orders: DataFrame, lines: DataFrame, spen
     no verdict is recomputed for later steps; nothing is published until
     :meth:`TableStore.commit` is called on ``staged``. Feeds not listed in
     ``feeds`` are left as they are (their verdicts are empty).
+
+    With ``merge``, the deliveries are applied to the stored facts, of which only
+    the buckets with a delivered order are read and written.
     """
     spark = store.spark
     staged: list[Staged] = []
+    bucket = order_bucket(spark)
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         st = store.stage(name, df)
         staged.append(st)
         return spark.read.parquet(st.path)
 
+    def stage_facts(name: str, deliveries: DataFrame, status: DataFrame, apply) -> Staged:
+        touched = state = None
+        if merge and store.exists(name):
+            touched = _buckets_of(accepted_rows(deliveries, status))
+            state = store.read(name, touched)
+        staged.append(store.stage_buckets(name, apply(deliveries, status, state), bucket, touched))
+        return staged[-1]
+
     def no_verdicts() -> DataFrame:
         return spark.createDataFrame([], "batch_id bigint, rows bigint, rejected boolean")
 
     order_status = stage("order_deliveries", order_delivery_status(orders, customers))
-    fact_orders = stage("fact_orders", apply_orders(orders, order_status, state.orders if state else None))
+    fact_orders = stage_facts("fact_orders", orders, order_status, apply_orders)
     line_status = spend_status = no_verdicts()
+    order_loads = store.read_staged(fact_orders, _buckets_of(lines) if merge else None)
     if LINE_FEED in feeds:
-        line_status = stage("line_deliveries", line_delivery_status(lines, fact_orders))
-        stage("fact_order_items", apply_lines(lines, line_status, state.lines if state else None))
+        line_status = stage("line_deliveries", line_delivery_status(lines, order_loads))
+        stage_facts("fact_order_items", lines, line_status, apply_lines)
     if SPEND_FEED in feeds:
         spend_status = stage("spend_deliveries", spend_delivery_status(spend))
-        current_spend = apply_spend(spend, spend_status, state.spend if state else None)
-        with_ids = current_spend.join(channels.select("channel_id", "channel_name"),
-                                      "channel_name", "left")
+        stored = merge and store.exists("fact_marketing_spend")
+        state = store.read("fact_marketing_spend").select("day", "channel_name", "spend", "batch_id") if stored else None
+        with_ids = apply_spend(spend, spend_status, state).join(channels.select("channel_id", "channel_name"),
+                                                                "channel_name", "left")
         stage("fact_marketing_spend", with_ids.select("day", "channel_id", "spend", "channel_name", "batch_id"))
-    return StagedLoad(staged, order_status, line_status, spend_status, fact_orders)
-
-
-def read_fact_state(store: TableStore) -> FactState:
-    return FactState(
-        orders=store.read("fact_orders"),
-        lines=store.read("fact_order_items"),
-        spend=store.read("fact_marketing_spend").select("day", "channel_name", "spend", "batch_id"),
-    )
+    return StagedLoad(staged, order_status, line_status, spend_status, order_loads)
 
 
 def write_quarantine(store: TableStore, load: StagedLoad, orders: DataFrame, lines: DataFrame, spend: DataFrame,
@@ -182,14 +213,14 @@ def write_quarantine(store: TableStore, load: StagedLoad, orders: DataFrame, lin
         .unionByName(rejected_rows(LINE_FEED, lines, load.line_status, order_loads=load.orders))
         .unionByName(rejected_rows(SPEND_FEED, spend, load.spend_status))
     )
-    return store.append_replacing("quarantine", rows, ["feed", "batch_id"], load.report())
+    return store.append_replacing("quarantine", rows, ["feed", "batch_id"], load.report(), delivery_bucket())
 
 
 def load_and_publish(store: TableStore, orders: DataFrame, lines: DataFrame, spend: DataFrame,
-                     customers: DataFrame, channels: DataFrame, state: FactState | None = None,
+                     customers: DataFrame, channels: DataFrame, merge: bool = False,
                      feeds: tuple[str, ...] = (ORDER_FEED, LINE_FEED, SPEND_FEED)) -> StagedLoad:
     """Stage the facts, publish them together, then log deliveries and quarantine rejects."""
-    load = stage_fact_load(store, orders, lines, spend, customers, channels, state, feeds)
+    load = stage_fact_load(store, orders, lines, spend, customers, channels, merge, feeds)
     store.commit(*load.staged)
     store.append_replacing("delivery_log", load.report(), ["feed", "batch_id"])
     write_quarantine(store, load, orders, lines, spend, customers)
@@ -217,9 +248,9 @@ def upsert_fact_batches(spark: SparkSession, root: str, store_root: str | None =
                         cutoff: int = 20230630) -> DataFrame:
     """Load deliveries up to ``cutoff``, then merge the later ones into the stored facts.
 
-    The merge reads the stored facts (with their load metadata) and applies
-    the newer deliveries by the same all-or-nothing rules, last delivery
-    winning per key; the result equals a full reload.
+    The merge applies the newer deliveries to the stored facts by the same
+    all-or-nothing rules, last delivery winning per key. It writes the buckets of
+    delivered orders only; the result equals a full reload.
     """
     store = _store(spark, store_root, "upsert_fact_batches")
     feeds = Feeds(spark, root)
@@ -229,7 +260,7 @@ def upsert_fact_batches(spark: SparkSession, root: str, store_root: str | None =
         load_and_publish(store, feeds.orders.where(upto), feeds.lines.where(upto), feeds.spend.where(upto),
                          feeds.customers, channels)
     load_and_publish(store, feeds.orders.where(~upto), feeds.lines.where(~upto), feeds.spend.where(~upto),
-                     feeds.customers, channels, state=read_fact_state(store))
+                     feeds.customers, channels, merge=True)
     return store.read("fact_orders").select(*ORDER_COLUMNS)
 
 
@@ -237,19 +268,23 @@ def erase_customer_orders(spark: SparkSession, root: str, store_root: str | None
                           customer_ids: tuple[int, ...] = (17,)) -> DataFrame:
     """Delete all orders of the given customers, with their lines, and report counts.
 
-    Loads the facts first when the store has none. A second run deletes
-    nothing; spend is untouched.
+    Loads the facts first when the store has none. Only the buckets that hold
+    an order of theirs are written anew. A second run deletes nothing; spend is
+    untouched.
     """
     store = _store(spark, store_root, "erase_customer_orders")
     if not store.exists("fact_orders"):
         _load_all(store, Feeds(spark, root))
-    orders, lines = store.read("fact_orders"), store.read("fact_order_items")
-    ids = spark.createDataFrame([(int(i),) for i in customer_ids], "customer_id bigint")
-    doomed = orders.join(F.broadcast(ids), "customer_id", "left_semi").select("order_id")
-    kept_orders = orders.join(F.broadcast(ids), "customer_id", "left_anti")
-    kept_lines = lines.join(doomed, "order_id", "left_anti")
-    before = {"fact_orders": orders.count(), "fact_order_items": lines.count()}
-    staged = [store.stage("fact_orders", kept_orders), store.stage("fact_order_items", kept_lines)]
+    ids = F.broadcast(spark.createDataFrame([(int(i),) for i in customer_ids], "customer_id bigint"))
+    before = {name: store.rows(name) for name in ("fact_orders", "fact_order_items")}
+    touched = _buckets_of(store.read("fact_orders").join(ids, "customer_id", "left_semi"))
+    orders, lines = store.read("fact_orders", touched), store.read("fact_order_items", touched)
+    doomed = orders.join(ids, "customer_id", "left_semi").select("order_id")
+    bucket = order_bucket(spark)
+    staged = [
+        store.stage_buckets("fact_orders", orders.join(ids, "customer_id", "left_anti"), bucket, touched),
+        store.stage_buckets("fact_order_items", lines.join(doomed, "order_id", "left_anti"), bucket, touched),
+    ]
     store.commit(*staged)
     rows = [(st.name, before[st.name], before[st.name] - st.rows, st.rows) for st in staged]
     return spark.createDataFrame(rows, ERASE_REPORT_SCHEMA)
@@ -267,7 +302,7 @@ def write_clustered_facts(spark: SparkSession, root: str, store_root: str | None
     store = _store(spark, store_root, "write_clustered_facts")
     f = Feeds(spark, root)
     load = stage_fact_load(store, f.orders, f.lines, f.spend, f.customers, _channels(store, f.spend))
-    written = {st.name: spark.read.parquet(st.path) for st in load.staged}
+    written = {st.name: store.read_staged(st) for st in load.staged}
     orders = (
         written["fact_orders"]
         .withColumn("order_month", month_of("order_ts"))
@@ -349,7 +384,8 @@ def rejected_delivery_rows(spark: SparkSession, root: str, store_root: str | Non
     )
     processed = [s.select(F.lit(feed).alias("feed"), "batch_id") for feed, s in
                  ((ORDER_FEED, order_status), (LINE_FEED, line_status), (SPEND_FEED, spend_status))]
-    store.append_replacing("quarantine", rows, ["feed", "batch_id"], reduce(DataFrame.unionByName, processed))
+    store.append_replacing("quarantine", rows, ["feed", "batch_id"], reduce(DataFrame.unionByName, processed),
+                           delivery_bucket())
     return store.read("quarantine")
 
 

@@ -2,11 +2,13 @@
 
 The fact feeds are read as file streams (new delivery files are picked up as
 they land) and unioned into one stream, so a micro-batch holds whatever
-orders, lines and spend arrived together. ``foreachBatch`` applies the
-micro-batch to the stored facts by the same all-or-nothing rules as the
-batch load (:mod:`kpiwright.operators.deliveries`): accepted rows replace
-their key when they come from a later delivery, so replaying a delivery after
-a restart changes nothing and the stream ends equal to a full reload.
+orders, lines and spend arrived together. That can be a part of a delivery, so
+the rows first go to a waiting room, a stored table. A delivery leaves it once
+every feed has gone on to a later one, or at the end of the run. It is then
+applied whole, by the same all-or-nothing rules as the batch load
+(:mod:`kpiwright.operators.deliveries`): accepted rows replace their key when
+they come from a later delivery, so applying a delivery again after a restart
+changes nothing and the stream ends equal to a full reload.
 
 Summaries are refreshed incrementally: only the days a micro-batch touches
 (the day of every accepted order, the previous day of an order that moved,
@@ -33,7 +35,6 @@ from kpiwright.operators.deliveries import (
     LINE_FEED,
     ORDER_FEED,
     SPEND_FEED,
-    FactState,
     broken_rules,
     record_key,
 )
@@ -44,6 +45,9 @@ from kpiwright.sources.store import TableStore
 FEED_COLUMN = "_feed"
 # Days that the facts may have changed on and the daily tables do not show yet.
 OPEN_DAYS = "open_days"
+# Rows of deliveries that may not be complete yet, with the micro-batch that brought them.
+WAITING = "waiting_deliveries"
+ARRIVED = "_arrived"
 
 
 def delivery_stream(spark: SparkSession, root: str, feeds: Sequence[str] = FACT_FEEDS,
@@ -66,29 +70,15 @@ def _feed_rows(batch: DataFrame, feed: str) -> DataFrame:
     return batch.where(F.col(FEED_COLUMN) == feed).select(*[f.name for f in FEEDS[feed].fields])
 
 
-def _read_state(store: TableStore, spark: SparkSession) -> FactState | None:
-    if not store.exists("fact_orders"):
-        return None
-    empty_lines = spark.createDataFrame(
-        [], "order_id bigint, product_id bigint, qty int, price decimal(12,2), line_amount decimal(12,2), batch_id bigint"
-    )
-    empty_spend = spark.createDataFrame([], "day date, channel_name string, spend decimal(12,2), batch_id bigint")
-    return FactState(
-        orders=store.read("fact_orders"),
-        lines=store.read("fact_order_items") if store.exists("fact_order_items") else empty_lines,
-        spend=store.read("fact_marketing_spend") if store.exists("fact_marketing_spend") else empty_spend,
-    )
-
-
-def _touched_days(previous: FactState | None, new_orders: DataFrame, spend: DataFrame) -> DataFrame:
-    """Days whose figures a micro-batch can change (bounded by the calendar).
+def _touched_days(stored: DataFrame | None, new_orders: DataFrame, spend: DataFrame) -> DataFrame:
+    """Days whose figures some deliveries can change (bounded by the calendar).
 
     Rows of deliveries that are then rejected count too: their days are
     recomputed to the same figures.
     """
     days = new_orders.select(day_of("order_ts").alias("day")).unionByName(spend.select("day"))
-    if previous is not None:
-        moved = previous.orders.join(new_orders.select("order_id"), "order_id", "left_semi")
+    if stored is not None:
+        moved = stored.join(new_orders.select("order_id"), "order_id", "left_semi")
         days = days.unionByName(moved.select(day_of("order_ts").alias("day")))
     return days.where(F.col("day").isNotNull()).distinct()
 
@@ -103,7 +93,7 @@ def _swap_days(store: TableStore, name: str, recomputed: DataFrame, touched: Dat
 
 
 class DeliveryApplier:
-    """The micro-batch function: apply deliveries, write facts, refresh daily tables."""
+    """The micro-batch function: collect rows, apply complete deliveries, refresh daily tables."""
 
     def __init__(self, spark: SparkSession, root: str, store: TableStore, feeds: Sequence[str],
                  daily_tables: Sequence[str]):
@@ -114,33 +104,50 @@ class DeliveryApplier:
         self.daily_tables = tuple(daily_tables)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self.apply(batch)
-        finally:
-            batch.unpersist()
+        """Apply what earlier micro-batches completed, then let the new rows wait.
+
+        A repeated micro-batch finds the room as it was or as it left it, and its own rows are replaced.
+        """
+        batch = batch.withColumn(ARRIVED, F.lit(epoch_id).cast("long"))
+        if self.store.exists(WAITING):
+            waiting = self.store.read(WAITING).where(F.col(ARRIVED) < epoch_id)
+            latest = waiting.groupBy(FEED_COLUMN).agg(F.max("batch_id").alias("latest")).collect()
+            if len(latest) == len(self.feeds):
+                complete = F.col("batch_id") < min(r["latest"] for r in latest)
+                self.apply(waiting.where(complete))
+                waiting = waiting.where(~complete)
+            batch = waiting.unionByName(batch)
+        self.store.replace(WAITING, batch)
+
+    def finish(self) -> None:
+        """Apply all deliveries that still wait."""
+        if self.store.exists(WAITING):
+            waiting = self.store.read(WAITING)
+            self.apply(waiting)
+            self.store.replace(WAITING, waiting.limit(0))
 
     def apply(self, batch: DataFrame) -> None:
-        from kpiwright.plans.jobs import load_and_publish, write_channel_dimension
+        from kpiwright.plans.jobs import load_and_publish, stored_orders, write_channel_dimension
 
+        if batch.isEmpty():
+            return
         spark, store = self.spark, self.store
         customers = read_feed(spark, self.root, "customer_feed")
         rows = {
             n: (_feed_rows(batch, n) if n in self.feeds else spark.createDataFrame([], FEEDS[n])) for n in FACT_FEEDS
         }
-        previous = _read_state(store, spark)
         if SPEND_FEED in self.feeds:
             write_channel_dimension(store, rows[SPEND_FEED])
             channels = store.read("dim_channel")
         else:
             channels = spark.createDataFrame([], "channel_id bigint, channel_name string")
-        touched = _touched_days(previous, rows[ORDER_FEED], rows[SPEND_FEED])
+        touched = _touched_days(stored_orders(store, rows[ORDER_FEED]), rows[ORDER_FEED], rows[SPEND_FEED])
         if store.exists(OPEN_DAYS):
             touched = touched.unionByName(store.read(OPEN_DAYS)).distinct()
         store.replace(OPEN_DAYS, touched)
         touched = store.read(OPEN_DAYS)
-        load_and_publish(store, rows[ORDER_FEED], rows[LINE_FEED], rows[SPEND_FEED], customers, channels, previous,
-                         self.feeds)
+        load_and_publish(store, rows[ORDER_FEED], rows[LINE_FEED], rows[SPEND_FEED], customers, channels, merge=True,
+                         feeds=self.feeds)
         orders = store.read("fact_orders").join(F.broadcast(touched), day_of("order_ts") == touched["day"],
                                                 "left_semi")
         if store.exists("fact_marketing_spend"):
@@ -156,11 +163,13 @@ class DeliveryApplier:
 
 
 def run_stream(spark: SparkSession, root: str, store_root: str, feeds: Sequence[str],
-               daily_tables: Sequence[str] = (), max_files_per_trigger: int | None = None) -> TableStore:
+               daily_tables: Sequence[str] = (), max_files_per_trigger: int | None = None,
+               finish: bool = True) -> TableStore:
     """Apply every available delivery file, then stop (``availableNow`` trigger).
 
     Run it again later (or on a schedule) to pick up new files; the
-    checkpoint makes each file count exactly once.
+    checkpoint makes each file count exactly once. Pass ``finish=False`` if
+    further files of the last deliveries may come: these then wait for the next run.
     """
     store = TableStore(spark, store_root)
     applier = DeliveryApplier(spark, root, store, feeds, daily_tables)
@@ -172,6 +181,8 @@ def run_stream(spark: SparkSession, root: str, store_root: str, feeds: Sequence[
         .start()
     )
     query.awaitTermination()
+    if finish:
+        applier.finish()
     return store
 
 
