@@ -303,3 +303,27 @@ def acquisition_payback_monthly(orders: DataFrame, spend: DataFrame, window_days
         f"new_customer_revenue_{window_days}d",
         ratio(f"new_customer_revenue_{window_days}d", "spend").alias("payback_ratio"),
     )
+
+
+def restated_revenue_daily(accepted: DataFrame, delays: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """How much each day's revenue still changes as late and corrected orders arrive.
+
+    ``accepted`` holds the order rows of all accepted deliveries. Each is what was known of
+    its order from its own delivery until the order's next one. ``revenue_<k>d`` sums
+    what was known of the day's orders ``k`` days later, ``revenue`` what is known now;
+    ``change_1d`` relates the two, and is NULL when nothing was known after a day.
+    """
+    later = F.lead("batch_id").over(Window.partitionBy("order_id").orderBy("batch_id"))
+    versions = accepted.select(day_of("order_ts").alias("day"), (F.col("gross") - F.col("discount")).alias("net"), "batch_id", later.alias("until"))
+
+    def known(days: int) -> Column:
+        delivery = F.date_format(F.date_add("day", days), "yyyyMMdd").cast("long")
+        valid = (F.col("batch_id") <= delivery) & (F.col("until").isNull() | (F.col("until") > delivery))
+        return F.coalesce(F.sum(F.when(valid, F.col("net"))), F.lit(0)).cast(SUM).alias(f"revenue_{days}d")
+
+    current = F.col("until").isNull()
+    daily = versions.groupBy("day").agg(
+        *[known(k) for k in delays], F.sum(F.when(current, F.col("net"))).cast(SUM).alias("revenue"), F.count_if(current).alias("orders")
+    )
+    soonest = f"revenue_{delays[0]}d"
+    return daily.where("orders > 0").drop("orders").withColumn(f"change_{delays[0]}d", ratio(F.col("revenue") - F.col(soonest), soonest))

@@ -527,3 +527,131 @@ SELECT pm.month, CAST(coalesce(sm.s, 0) AS DECIMAL(22,2)) AS spend, pm.new_custo
            AS payback_ratio
 FROM pm LEFT JOIN sm USING (month)
 """)
+DELIVERY_FATE_DAILY = f"""
+SELECT feed, batch_id, CAST(try_strptime(CAST(batch_id AS VARCHAR), '%Y%m%d') AS DATE) AS delivery_day, rows AS rows_received,
+       CASE status WHEN 'loaded' THEN rows ELSE 0 END AS rows_loaded,
+       CASE status WHEN 'rejected' THEN rows ELSE 0 END AS rows_quarantined
+FROM ({DELIVERY_REPORT})
+"""
+# Every order looks up its customer's latest visit by itself.
+CHANNEL_RETURNS_MONTHLY = _with("""
+, visits AS (SELECT DISTINCT * FROM visit_feed WHERE customer_id IS NOT NULL),
+credited AS (
+    SELECT o.*, v.channel_name,
+           row_number() OVER (PARTITION BY o.order_id ORDER BY v.started_at DESC NULLS LAST, v.visit_id DESC) AS rn,
+           first_value(o.order_id) OVER (PARTITION BY o.customer_id ORDER BY o.order_ts, o.order_id) = o.order_id AS is_first
+    FROM cur_orders o LEFT JOIN visits v
+      ON v.customer_id = o.customer_id AND date_diff('day', CAST(v.started_at AS DATE), CAST(o.order_ts AS DATE)) BETWEEN 0 AND 29
+),
+both_sides AS (
+    SELECT CAST(date_trunc('month', order_ts) AS DATE) AS month, channel_name, 0 AS spend, 1 AS orders, net AS revenue,
+           CAST(is_first AS INTEGER) AS new_customers
+    FROM credited WHERE rn = 1
+    UNION ALL
+    SELECT CAST(date_trunc('month', day) AS DATE), channel_name, spend, 0, 0, 0 FROM cur_spend
+),
+totals AS (
+    SELECT month, channel_name, CAST(sum(spend) AS DECIMAL(22,2)) AS spend, CAST(sum(orders) AS BIGINT) AS orders,
+           CAST(sum(revenue) AS DECIMAL(22,2)) AS revenue, CAST(sum(new_customers) AS BIGINT) AS new_customers
+    FROM both_sides GROUP BY 1, 2
+)
+SELECT *, CAST(spend AS DOUBLE) / nullif(new_customers, 0) AS cac,
+       CAST(revenue - spend AS DOUBLE) / nullif(CAST(spend AS DOUBLE), 0) AS roi
+FROM totals
+""")
+SHOP_CONVERSION_DAILY = _with("""
+, visits AS (SELECT DISTINCT *, CAST(started_at AS DATE) AS day FROM visit_feed),
+bought AS (SELECT *, CAST(order_ts AS DATE) AS day FROM cur_orders)
+SELECT v.day, count(*) AS visits,
+       count(*) FILTER (WHERE last_step IN ('product', 'basket', 'checkout')) AS product_visits,
+       count(*) FILTER (WHERE last_step IN ('basket', 'checkout')) AS basket_visits,
+       count(*) FILTER (WHERE last_step = 'checkout') AS checkout_visits,
+       count(DISTINCT visitor_id) AS visitors,
+       count(DISTINCT visitor_id) FILTER (WHERE (customer_id, v.day) IN (SELECT (customer_id, day) FROM bought)) AS buyers,
+       coalesce(any_value(s.orders), 0) AS orders, coalesce(any_value(s.revenue), 0) AS revenue,
+       CAST(count(DISTINCT visitor_id) FILTER (WHERE (customer_id, v.day) IN (SELECT (customer_id, day) FROM bought)) AS DOUBLE)
+           / count(DISTINCT visitor_id) AS conversion_rate
+FROM visits v LEFT JOIN (
+    SELECT day, count(*) AS orders, CAST(sum(net) AS DECIMAL(22,2)) AS revenue FROM bought b
+    WHERE EXISTS (SELECT 1 FROM visits w WHERE w.customer_id = b.customer_id AND w.day = b.day) GROUP BY day
+) s ON s.day = v.day
+GROUP BY v.day
+""")
+CUSTOMER_RFM_SCORES = _with("""
+, measures AS (
+    SELECT customer_id, CAST((SELECT max(CAST(order_ts AS DATE)) FROM cur_orders) - max(CAST(order_ts AS DATE)) AS INTEGER) AS recency_days,
+           count(*) AS orders, CAST(sum(net) AS DECIMAL(22,2)) AS revenue
+    FROM cur_orders GROUP BY customer_id
+)
+SELECT *,
+       CAST(1 + (5 * (rank() OVER (ORDER BY recency_days DESC) - 1)) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + (5 * (rank() OVER (ORDER BY orders) - 1)) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + (5 * (rank() OVER (ORDER BY revenue) - 1)) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM measures
+""")
+REVENUE_BRIDGE_MONTHLY = _with("""
+, months AS (
+    SELECT CAST(unnest(generate_series(min(date_trunc('month', order_ts)), max(date_trunc('month', order_ts)), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM cur_orders
+),
+active AS (
+    SELECT customer_id, CAST(date_trunc('month', order_ts) AS DATE) AS month, sum(net) AS revenue FROM cur_orders GROUP BY 1, 2
+),
+compared AS (
+    SELECT m.month, a.revenue AS now, b.revenue AS before,
+           a.month = (SELECT date_trunc('month', first_day) FROM firsts f WHERE f.customer_id = a.customer_id) AS is_new
+    FROM months m
+    CROSS JOIN (SELECT customer_id FROM firsts) c
+    LEFT JOIN active a ON a.customer_id = c.customer_id AND a.month = m.month
+    LEFT JOIN active b ON b.customer_id = c.customer_id AND b.month = m.month - INTERVAL 1 MONTH
+)
+SELECT month, coalesce(sum(before), 0) AS revenue_before,
+       coalesce(sum(now) FILTER (WHERE is_new), 0) AS new_revenue,
+       coalesce(sum(now) FILTER (WHERE NOT is_new AND before IS NULL), 0) AS reactivated_revenue,
+       coalesce(sum(now - before) FILTER (WHERE now > before), 0) AS expansion,
+       coalesce(sum(now - before) FILTER (WHERE now < before), 0) AS contraction,
+       coalesce(-sum(before) FILTER (WHERE now IS NULL), 0) AS lost_revenue,
+       coalesce(sum(now), 0) AS revenue,
+       count(*) FILTER (WHERE is_new) AS new_customers,
+       count(*) FILTER (WHERE NOT is_new AND before IS NULL) AS reactivated_customers,
+       count(*) FILTER (WHERE now IS NOT NULL AND before IS NOT NULL) AS retained_customers,
+       count(*) FILTER (WHERE now IS NULL AND before IS NOT NULL) AS lost_customers
+FROM compared GROUP BY month
+""")
+KPI_CUBE_MONTHLY = _with("""
+, sold AS (
+    SELECT CAST(date_trunc('month', d.order_ts) AS DATE) AS month, c.country, p.category, d.order_id, o.customer_id, d.qty, d.qty * d.price AS amount
+    FROM dated_lines d JOIN cur_orders o USING (order_id) LEFT JOIN dim_customer c USING (customer_id) LEFT JOIN product_feed p USING (product_id)
+)
+SELECT ['all', 'category', 'country', 'country,category', 'month', 'month,category', 'month,country', 'month,country,category']
+           [8 - CAST(grouping(month, country, category) AS INTEGER)] AS grain,
+       month, country, category, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(sum(qty) AS BIGINT) AS units, CAST(sum(amount) AS DECIMAL(22,2)) AS line_revenue
+FROM sold GROUP BY CUBE (month, country, category) HAVING count(*) > 0
+""")
+PRODUCTS_BOUGHT_TOGETHER = _with("""
+, sold AS (SELECT product_id, count(*) AS n FROM cur_lines GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM cur_lines) / (CAST(any_value(x.n) AS DOUBLE) * any_value(y.n)) AS lift
+FROM cur_lines a JOIN cur_lines b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN sold x ON x.product_id = a.product_id JOIN sold y ON y.product_id = b.product_id
+GROUP BY 1, 2
+""")
+# The facts of each day and delay, replayed from the deliveries up to then.
+RESTATED_REVENUE_DAILY = _with("""
+, known AS (
+    SELECT CAST(v.order_ts AS DATE) AS day, k.days, sum(v.gross - v.discount) AS revenue
+    FROM order_ok v CROSS JOIN (VALUES (1), (7), (30)) k(days)
+    WHERE v.batch_id <= CAST(strftime(CAST(v.order_ts AS DATE) + k.days, '%Y%m%d') AS BIGINT)
+      AND NOT EXISTS (SELECT 1 FROM order_ok n WHERE n.order_id = v.order_id AND n.batch_id > v.batch_id
+                      AND n.batch_id <= CAST(strftime(CAST(v.order_ts AS DATE) + k.days, '%Y%m%d') AS BIGINT))
+    GROUP BY 1, 2
+),
+daily AS (
+    SELECT day, CAST(coalesce((SELECT revenue FROM known WHERE days = 1 AND known.day = kpi.day), 0) AS DECIMAL(22,2)) AS revenue_1d,
+           CAST(coalesce((SELECT revenue FROM known WHERE days = 7 AND known.day = kpi.day), 0) AS DECIMAL(22,2)) AS revenue_7d,
+           CAST(coalesce((SELECT revenue FROM known WHERE days = 30 AND known.day = kpi.day), 0) AS DECIMAL(22,2)) AS revenue_30d, revenue
+    FROM kpi
+)
+SELECT *, CAST(revenue - revenue_1d AS DOUBLE) / nullif(CAST(revenue_1d AS DOUBLE), 0) AS change_1d FROM daily
+""")

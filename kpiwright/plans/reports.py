@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwright.operators import cohorts, conform, insights, kpis, quality, sales
-from kpiwright.operators.deliveries import LINE_FEED, ORDER_FEED, SPEND_FEED, rejected_rows
+from kpiwright.operators import cohorts, conform, customers, insights, kpis, quality, sales, visits
+from kpiwright.operators.deliveries import LINE_FEED, ORDER_FEED, SPEND_FEED, accepted_rows, order_delivery_status, rejected_rows
 from kpiwright.plans.model import Warehouse
+from kpiwright.session import stored
 
 # ------------------------------------------------------------------ dimensions
 
@@ -304,3 +305,58 @@ def channel_comparison(spark: SparkSession, root: str, store_root: str | None =
 def late_arrivals_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     return insights.late_arrivals_daily(Warehouse(spark, root, store_root).feeds.orders)
 
+
+
+# --------------------------------------------------------------- visits, customers
+
+
+def channel_returns_monthly(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
+    return visits.channel_returns_monthly(w.orders, w.spend, w.feeds.visits)
+
+
+def shop_conversion_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
+    return visits.shop_conversion_daily(w.orders, w.feeds.visits)
+
+
+def customer_rfm_scores(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    measures = customers.customer_measures(Warehouse(spark, root, store_root).orders)
+    return customers.rfm_scores(stored(measures, "customer_measures"))
+
+
+def customer_revenue_forecast(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    daily = kpis.daily_customer_rollup(Warehouse(spark, root, store_root).orders).select("customer_id", "day", "orders", "revenue")
+    return customers.customer_revenue_forecast(stored(daily, "customer_days"))
+
+
+def revenue_bridge_monthly(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return customers.revenue_bridge_monthly(Warehouse(spark, root, store_root).orders)
+
+
+def kpi_cube_monthly(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root, store_root)
+    return sales.kpi_cube_monthly(w.lines, w.orders, w.customers, w.feeds.products)
+
+
+def products_bought_together(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return sales.products_bought_together(Warehouse(spark, root, store_root).lines)
+
+
+def restated_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each day as it was known 1, 7 and 30 days later, from the history of deliveries."""
+    f = Warehouse(spark, root).feeds
+    return kpis.restated_revenue_daily(accepted_rows(f.orders, order_delivery_status(f.orders, f.customers)))
+
+
+def delivery_fate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Rows received, loaded and quarantined per feed and delivery; the day is NULL if the number is no date."""
+    received, loaded = F.col("rows"), F.col("status") == "loaded"
+    return delivery_report(spark, root).select(
+        "feed",
+        "batch_id",
+        F.try_to_date(F.col("batch_id").cast("string"), "yyyyMMdd").alias("delivery_day"),
+        received.alias("rows_received"),
+        F.when(loaded, received).otherwise(0).alias("rows_loaded"),
+        F.when(loaded, 0).otherwise(received).alias("rows_quarantined"),
+    )

@@ -63,6 +63,15 @@ SPEND_FEED = _schema(
     ("batch_id", LongType()),
 )
 
+VISIT_FEED = _schema(
+    ("visit_id", LongType()),
+    ("visitor_id", LongType()),
+    ("customer_id", LongType()),
+    ("channel_name", StringType()),
+    ("started_at", TimestampNTZType()),
+    ("last_step", StringType()),
+)
+
 EVENTS = _schema(
     ("event_id", LongType()),
     ("ts", TimestampNTZType()),
@@ -76,6 +85,7 @@ FEEDS = {
     "order_feed": ORDER_FEED,
     "order_line_feed": ORDER_LINE_FEED,
     "spend_feed": SPEND_FEED,
+    "visit_feed": VISIT_FEED,
     "events": EVENTS,
 }
 

@@ -64,7 +64,7 @@ def import_csv_feeds(spark: SparkSession, exports: dict[str, str], root: str, ba
 
 @dataclass(frozen=True)
 class Feeds:
-    """Lazy handles on the five shop feeds (and the web events) under one folder."""
+    """Lazy handles on the shop feeds (and the web events) under one folder."""
 
     spark: SparkSession
     root: str
@@ -92,6 +92,10 @@ class Feeds:
     def spend(self) -> DataFrame:
         return self.read("spend_feed")
 
+    @cached_property
+    def visits(self) -> DataFrame:
+        return self.read("visit_feed")
+
     @cached_property
     def events(self) -> DataFrame:
         return self.read("events")

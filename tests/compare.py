@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-FEED_TABLES = ("customer_feed", "product_feed", "order_feed", "order_line_feed", "spend_feed", "events")
+FEED_TABLES = ("customer_feed", "product_feed", "order_feed", "order_line_feed", "spend_feed", "visit_feed", "events")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

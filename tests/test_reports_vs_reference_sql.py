@@ -59,6 +59,14 @@ CASES = {
     "late_arrivals_daily": S.LATE_ARRIVALS_DAILY,
     "repeat_purchase_by_cohort": S.REPEAT_PURCHASE_BY_COHORT,
     "acquisition_payback_monthly": S.ACQUISITION_PAYBACK_MONTHLY,
+    "delivery_fate_daily": S.DELIVERY_FATE_DAILY,
+    "channel_returns_monthly": S.CHANNEL_RETURNS_MONTHLY,
+    "shop_conversion_daily": S.SHOP_CONVERSION_DAILY,
+    "customer_rfm_scores": S.CUSTOMER_RFM_SCORES,
+    "revenue_bridge_monthly": S.REVENUE_BRIDGE_MONTHLY,
+    "kpi_cube_monthly": S.KPI_CUBE_MONTHLY,
+    "products_bought_together": S.PRODUCTS_BOUGHT_TOGETHER,
+    "restated_revenue_daily": S.RESTATED_REVENUE_DAILY,
 }
 
 
@@ -69,7 +77,9 @@ def test_report_matches_reference_sql(spark, name):
 
 
 @pytest.mark.parametrize("name", ["current_orders", "current_order_lines", "kpi_daily", "retention_matrix",
-                                  "rejected_delivery_rows", "check_unique_keys", "cohort_ltv"])
+                                  "rejected_delivery_rows", "check_unique_keys", "cohort_ltv", "channel_returns_monthly",
+                                  "shop_conversion_daily", "customer_rfm_scores", "revenue_bridge_monthly", "kpi_cube_monthly",
+                                  "products_bought_together", "restated_revenue_daily", "delivery_fate_daily"])
 def test_report_matches_reference_sql_on_odd_rows(spark, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     root = data_dir("odd")
