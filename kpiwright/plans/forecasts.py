@@ -56,23 +56,23 @@ def forecast_arima(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- stored jobs
 
 
-def write_revenue_forecast(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
+def write_revenue_forecast(orders: DataFrame, store: TableStore) -> DataFrame:
     """Split, fit once on the training rows, predict, score the holdout, store forecast_daily."""
-    split = holdout_split(spark, root)
+    split = fc.holdout_split(fc.to_series(kpis.kpi_daily(orders), "day", "revenue"), rows=HOLDOUT_ROWS)
     store.replace("forecast_daily", fc.forecast_with_scores(split, horizon=HORIZON), unique_key=["ds"])
     return store.read("forecast_daily")
 
 
 def forecast_revenue(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """The whole revenue forecasting job; returns the stored forecast table."""
-    return write_revenue_forecast(spark, root, _store(spark, store_root, "forecast_revenue"))
+    return write_revenue_forecast(Warehouse(spark, root).orders, _store(spark, store_root, "forecast_revenue"))
 
 
 def forecast_accuracy(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Score the stored revenue forecast against the holdout rows (MAPE, SMAPE, pairs)."""
     store = _store(spark, store_root, "forecast_accuracy")
     if not store.exists("forecast_daily"):
-        write_revenue_forecast(spark, root, store)
+        write_revenue_forecast(Warehouse(spark, root).orders, store)
     stored = store.read("forecast_daily").select("ds", "yhat")
     return fc.forecast_accuracy(stored, holdout_split(spark, root))
 
@@ -81,7 +81,7 @@ def kpi_alerts(spark: SparkSession, root: str, store_root: str | None = None) ->
     """Days whose actual revenue lies outside the stored forecast band."""
     store = _store(spark, store_root, "kpi_alerts")
     if not store.exists("forecast_daily"):
-        write_revenue_forecast(spark, root, store)
+        write_revenue_forecast(Warehouse(spark, root).orders, store)
     return insights.kpi_alerts(kpis.kpi_daily(Warehouse(spark, root).orders), store.read("forecast_daily"))
 
 

@@ -219,11 +219,14 @@ def write_quarantine(store: TableStore, load: StagedLoad, orders: DataFrame, lin
 def load_and_publish(store: TableStore, orders: DataFrame, lines: DataFrame, spend: DataFrame,
                      customers: DataFrame, channels: DataFrame, merge: bool = False,
                      feeds: tuple[str, ...] = (ORDER_FEED, LINE_FEED, SPEND_FEED)) -> StagedLoad:
-    """Stage the facts, publish them together, then log deliveries and quarantine rejects."""
+    """Stage the facts, publish them together, then quarantine rejects and log the deliveries.
+
+    The log comes last, so a delivery that it lists is done with.
+    """
     load = stage_fact_load(store, orders, lines, spend, customers, channels, merge, feeds)
     store.commit(*load.staged)
-    store.append_replacing("delivery_log", load.report(), ["feed", "batch_id"])
     write_quarantine(store, load, orders, lines, spend, customers)
+    store.append_replacing("delivery_log", load.report(), ["feed", "batch_id"])
     return load
 
 
@@ -429,10 +432,14 @@ def quality_report(spark: SparkSession, root: str, store_root: str | None = None
     Each check's findings are written once; the report counts the written
     rows, so no check is computed twice.
     """
-    store = _store(spark, store_root, "quality_report")
-    findings = reports.quality_findings(spark, root)
+    return write_quality_report(_store(spark, store_root, "quality_report"), Warehouse(spark, root))
+
+
+def write_quality_report(store: TableStore, w: Warehouse) -> DataFrame:
+    """Store each check's violating rows of ``w``, then the report."""
+    findings = reports.quality_findings(w)
     rows = [(name, store.replace(f"dq_{name}", findings[name])) for name in quality.QUALITY_CHECKS]
-    report = spark.createDataFrame(rows, "check_name string, violations bigint")
+    report = store.spark.createDataFrame(rows, "check_name string, violations bigint")
     store.replace("quality_report", report, unique_key=["check_name"])
     return store.read("quality_report")
 

@@ -22,12 +22,12 @@ class Warehouse:
     With ``store_root`` (a store that a load job has published facts to), the
     facts are read from there instead of being rebuilt from the deliveries:
     the production pattern is one load per delivery day and any number of
-    reports over the published facts.
+    reports over the published facts. ``upto`` leaves out later deliveries.
     """
 
-    def __init__(self, spark: SparkSession, root: str, store_root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, store_root: str | None = None, upto: int | None = None):
         self.spark = spark
-        self.feeds = Feeds(spark, root)
+        self.feeds = Feeds(spark, root, upto)
         self.store_root = store_root
 
     @cached_property

@@ -273,22 +273,23 @@ def check_foreign_keys(spark: SparkSession, root: str, store_root: str | None =
     return quality.check_foreign_keys(f.orders, f.lines, f.spend, f.customers, f.products, w.channels)
 
 
-def quality_findings(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def quality_findings(w: Warehouse) -> dict[str, DataFrame]:
     """The violating rows of every check, by check name."""
+    f = w.feeds
     return {
-        "order_totals": check_order_totals(spark, root),
-        "orphan_orders": check_orphan_orders(spark, root),
-        "orphan_lines": check_orphan_lines(spark, root),
-        "negative_orders": check_negative_orders(spark, root),
-        "negative_spend": check_negative_spend(spark, root),
-        "row_rules": check_row_rules(spark, root),
-        "unique_keys": check_unique_keys(spark, root),
-        "foreign_keys": check_foreign_keys(spark, root),
+        "order_totals": quality.check_order_totals(w.orders, w.lines),
+        "orphan_orders": quality.check_orphan_orders(f.orders, f.customers),
+        "orphan_lines": quality.check_orphan_lines(f.lines, f.products),
+        "negative_orders": quality.check_negative_orders(f.orders),
+        "negative_spend": quality.check_negative_spend(f.spend),
+        "row_rules": quality.check_row_rules(f.orders, f.lines, f.spend),
+        "unique_keys": quality.check_unique_keys(f.orders, f.lines, f.spend),
+        "foreign_keys": quality.check_foreign_keys(f.orders, f.lines, f.spend, f.customers, f.products, w.channels),
     }
 
 
 def quality_report(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    return quality.quality_report(quality_findings(spark, root))
+    return quality.quality_report(quality_findings(Warehouse(spark, root, store_root)))
 
 
 # -------------------------------------------------------------------- insights
