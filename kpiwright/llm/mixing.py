@@ -177,7 +177,8 @@ def mixed_texts(docs: DataFrame, *, text_col: str = "text", **options) -> DataFr
     Every row has the columns of its document, with only the piece's words in
     ``text_col`` and the space between them as it was, and besides ``shard``,
     ``slot``, ``at``, ``first_word`` and ``words``. What the mixture takes several
-    times is there several times. A shard's rows lie together, by slot and place.
+    times is there several times. A shard's rows lie together, by slot and place. Columns of
+    ``docs`` with the names of these five are replaced.
     ``options`` are those of ``mix``.
     """
     # Saved, since a second reading may number the rows otherwise.
@@ -195,7 +196,8 @@ def mixed_texts(docs: DataFrame, *, text_col: str = "text", **options) -> DataFr
 
     words = F.regexp_extract_all(text_col, F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), 0)
     found = rows.join(wanted.hint("shuffle_hash"), "_row").withColumn("_piece", F.explode(let(words, cut)))
-    found = found.select(*[F.col("_piece._text").alias(c) if c == text_col else F.col(c) for c in docs.columns], *[f"_piece.{c}" for c in place])
+    kept = [F.col("_piece._text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in place]
+    found = found.select(*kept, *[f"_piece.{c}" for c in place])
     return found.repartition("shard").sortWithinPartitions("shard", "slot", "at")
 
 

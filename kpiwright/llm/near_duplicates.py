@@ -6,9 +6,11 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 from xxhash import xxh3_64_intdigest
 
 from kpiwright.llm.common import pack_text, saved, unpacked, with_python
@@ -24,7 +26,10 @@ BLOCK = 2000
 #: Texts of a divided block that all its parts hold, to tie them together.
 PIVOTS = 8
 _BITS = 1024
-_ODD = (np.random.default_rng(5).integers(1, 2**32, BANDS * HASHES, np.uint64) | np.uint64(1)).astype(np.uint32)
+_ODD, _ADD = np.random.default_rng(5).integers(0, 2**32, (2, BANDS * HASHES), np.uint32)
+_ODD |= np.uint32(1)
+#: Bits of the sieve that keeps unwanted texts from being shuffled.
+SIEVE = 2**24
 _PLACE = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -46,7 +51,11 @@ def signatures(found: np.ndarray) -> list[int]:
     small = (found * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(_ODD), 2**32 - 1, np.uint32)
     for at in range(0, len(small), 4096):
-        least = np.minimum(least, (small[at : at + 4096, None] * _ODD).min(0))
+        mixed = small[at : at + 4096, None] * _ODD + _ADD
+        mixed ^= mixed >> np.uint32(15)
+        mixed *= np.uint32(0x2C1B3C6D)
+        mixed ^= mixed >> np.uint32(12)
+        least = np.minimum(least, mixed.min(0))
     bands = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in least.reshape(BANDS, HASHES).T.astype(np.uint64):
         bands = (bands ^ (bands >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + column
@@ -162,7 +171,9 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     one_each = seen.where("bands is not null").select("node", "text_hash", "bands").dropDuplicates(["node"])
     members = one_each.select("node", "text_hash", F.explode("bands").alias("band"))
     whole = F.bit_xor(F.xxhash64("node")).alias("total")
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("lead"), whole).where("n > 1")
+    # Aggregates that join their own rows are saved first: then nothing but shuffles meets in the
+    # join, and Spark can divide the rows of a crowded key over many tasks.
+    shared = saved(members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("lead"), whole).where("n > 1"), "shingle_bands")
     members = saved(members.join(shared, "band"), "shingle_members")
 
     own = saved(members.groupBy("node").agg(F.min("lead").alias("lead"), F.min("text_hash").alias("text_hash")), "shingle_blocks")
@@ -179,8 +190,8 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     ends = placed.groupBy("band").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one != other")
     placed = saved(placed.join(ends.select("band", "one"), "band").select("band", "n", "total", "node", "root", "one"), "shingle_open")
     clouds = components(placed.select(F.col("root").alias("a"), F.col("one").alias("b"))).select(F.col("node").alias("root"), F.col("root").alias("cloud"))
-    placed = placed.join(clouds, "root", "left").withColumn("cloud", F.coalesce("cloud", "root"))
-    sizes = placed.groupBy("cloud").agg(F.approx_count_distinct("node").alias("held"))
+    placed = saved(placed.join(clouds, "root", "left").withColumn("cloud", F.coalesce("cloud", "root")), "shingle_placed")
+    sizes = saved(placed.groupBy("cloud").agg(F.approx_count_distinct("node").alias("held")), "shingle_cloud_sizes")
     placed = saved(placed.join(sizes, "cloud"), "shingle_clouds")
     zero = F.lit(0).cast("long")
     whole = placed.where(F.col("held") <= BLOCK).select("node", F.col("cloud").alias("band"), zero.alias("low"), zero.alias("high")).distinct()
@@ -199,6 +210,26 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     return placed.join(least, "root", "left").select(F.col("id").alias(id_col), "n_shingles", component)
 
 
+def _sieve(wanted: DataFrame):
+    """A UDF that is true for the hashes of all ``wanted`` texts and for few others.
+
+    It is a bit map of fixed size. The more texts are wanted, the more others pass; they drop out later.
+    """
+    place = F.pmod("text_hash", F.lit(SIEVE))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    filled = wanted.groupBy((F.floor(place / 64)).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = np.zeros(SIEVE // 64, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    words = words.view(np.uint64)
+
+    @pandas_udf("boolean")
+    def passes(hashes: pd.Series) -> pd.Series:
+        place = hashes.to_numpy() % SIEVE
+        return pd.Series((words[place // 64] >> (place % 64).astype(np.uint64) & np.uint64(1)).astype(bool))
+
+    return passes
+
+
 def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of the wanted texts, by node."""
 
@@ -208,6 +239,6 @@ def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             nodes = [xxh3_64_intdigest(s.tobytes()) - 2**63 for s in found]
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["node", "shingles"])
 
-    packed = texts.select("text_hash", pack_text()("text").alias("packed"))
+    packed = texts.where(_sieve(wanted)("text_hash")).select("text_hash", pack_text()("text").alias("packed"))
     picked = packed.join(wanted.select("text_hash"), "text_hash", "leftsemi").dropDuplicates(["text_hash"])
     return picked.select("packed").mapInArrow(describe, "node long, shingles binary")

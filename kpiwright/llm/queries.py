@@ -75,10 +75,12 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "warc")
     warc.write_warc(pages, path)
     page = pages.schema["page_id"].dataType
-    return warc.read_warc(spark, path, payload=False).select(
+    # What a response holds is measured on the payload itself; revisits have none and tell by their headers.
+    whole = F.col("payload").isNotNull() & (F.col("record_type") == "response")
+    return warc.read_warc(spark, path).select(
         F.col("record_id").try_cast(page).alias("page_id"),
-        "payload_bytes",
-        "payload_digest",
+        F.when(whole, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(whole, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type",
         F.col("refers_to").try_cast(page).alias("refers_to"),
     )

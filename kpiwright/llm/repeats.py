@@ -81,6 +81,7 @@ def _range(place: int) -> tuple[int, int, int]:
     return start + (place >> 10 & 1023), start, start + (place & 1023)
 
 
+_RESULT = ("kept", "n_bytes", "n_removed", "n_spans")
 _TEXT = "text_hash long, n_bytes long"
 _FOUND = f"{_TEXT}, anchor long, whole long, place long"
 _CONTEXT = f"{_FOUND}, same long, bytes binary"
@@ -148,8 +149,10 @@ def repeated_spans(docs: DataFrame, *, text_col: str = "text", length: int = LEN
             yield _batch(rows, _FOUND)
 
     found = saved(texts.mapInArrow(find, _FOUND), "repeat_anchors")
+    # Saved before it joins its own rows: Spark can then divide a crowded anchor over many tasks.
     ends = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("one"), F.max("whole").alias("other")).where("n > 1")
-    live = saved(found.join(ends.select("anchor", (F.col("one") < F.col("other")).alias("mixed")), "anchor"), "repeat_groups")
+    ends = saved(ends.select("anchor", (F.col("one") < F.col("other")).alias("mixed")), "repeat_ends")
+    live = saved(found.join(ends, "anchor"), "repeat_groups")
 
     where = F.struct("text_hash", "n_bytes", "place")
     groups = live.where("mixed").groupBy("anchor", "whole").agg(F.count("*").alias("same"), F.min(where).alias("where"))
@@ -250,7 +253,8 @@ def remove_repeats(docs: DataFrame, *, text_col: str = "text", length: int = LEN
     anywhere else, in the same document or another; all copies go, the first
     one too. ``kept`` is binary, since a cut can fall inside a character.
     Texts shorter than ``length``, null and empty ones keep everything. Equal
-    texts lose the same bytes; columns of the same names are replaced.
+    texts lose the same bytes. Columns of the same names are replaced, all others stay;
+    names with a leading underscore are kept for the work itself.
     """
     spans = saved(repeated_spans(docs, text_col=text_col, length=length), "repeat_spans")
 
@@ -274,7 +278,9 @@ def remove_repeats(docs: DataFrame, *, text_col: str = "text", length: int = LEN
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
-    keyed = docs.withColumns({"text_hash": F.xxhash64(text_col), "n_bytes": size, "_packed": pack(text_col)})
-    result = keyed.join(spans, ["text_hash", "n_bytes"], "left").withColumn("_cut", cut("_packed", "n_bytes", "places"))
+    columns = [*(c for c in docs.columns if c not in _RESULT), *_RESULT]
+    spans = spans.withColumnsRenamed({"text_hash": "_text_hash", "places": "_places"})
+    keyed = docs.withColumns({"_text_hash": F.xxhash64(text_col), "n_bytes": size, "_packed": pack(text_col)})
+    result = keyed.join(spans, ["_text_hash", "n_bytes"], "left").withColumn("_cut", cut("_packed", "n_bytes", "_places"))
     result = result.withColumns({name: F.col(f"_cut.{name}") for name in ("kept", "n_removed", "n_spans")})
-    return result.drop("text_hash", "places", "_packed", "_cut")
+    return result.select(*columns)

@@ -22,6 +22,8 @@ WEAK = {
 PARTNERS = {"key": ("access", "endpoint"), "endpoint": ("assign", "key")}
 #: Code points from start to start within which the parts of one credential lie.
 SCOPE = 400
+#: Matches whose places are added up in one go.
+RUN = 128
 _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string>>"
 
 
@@ -47,7 +49,16 @@ def _find(text: Column, kind: str) -> Column:
             kept = F.when(part["held"] >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
             return F.struct(end.alias("at"), kept.alias("spans"))
 
-        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+        # Every step copies the list that it adds to, so spans are collected in short runs.
+        def collect(parts: Column) -> Column:
+            def run(state: Column, number: Column) -> Column:
+                found = F.aggregate(F.slice(parts, number * RUN + 1, F.lit(RUN)), F.struct(state["at"].alias("at"), none.alias("spans")), add)
+                return let(found, lambda f: F.struct(f["at"].alias("at"), F.concat(state["runs"], F.array(f["spans"])).alias("runs")))
+
+            runs = F.sequence(F.lit(0), F.floor(F.size(parts) / RUN).cast("int"))
+            return F.flatten(F.aggregate(runs, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("runs")), run)["runs"])
+
+        return let(parts, collect)
 
     found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
     return F.when(text.rlike(pattern), found).otherwise(none)
@@ -70,15 +81,15 @@ def find_secrets(docs: DataFrame, *, text_col: str = "text", scope: int = SCOPE)
     text = F.coalesce(F.col(text_col), F.lit(""))
     strong = F.array_sort(F.concat(*[_find(text, kind) for kind in KINDS]))
     endpoint = F.when(text.contains("://"), _find(text, "endpoint")).otherwise(F.array().cast(_SPANS))
-    found = docs.withColumns({"secrets": strong, "_endpoints": endpoint})
-    partnered = (F.size("_endpoints") > 0) | F.exists("secrets", lambda s: s["kind"] == "access")
-    weak = F.concat("_endpoints", F.when(partnered, _find(text, "key")).otherwise(F.array().cast(_SPANS)))
-    return found.withColumns({"_weak": weak, "_key": text_key(text_col)}).drop("_endpoints").transform(_link, scope)
+    found = docs.withColumns({"secrets": strong, "__endpoints": endpoint})
+    partnered = (F.size("__endpoints") > 0) | F.exists("secrets", lambda s: s["kind"] == "access")
+    weak = F.concat("__endpoints", F.when(partnered, _find(text, "key")).otherwise(F.array().cast(_SPANS)))
+    return found.withColumns({"__weak": weak, "__text_key": text_key(text_col)}).drop("__endpoints").transform(_link, scope)
 
 
 def _link(found: DataFrame, scope: int) -> DataFrame:
-    parts = found.where(F.size("_weak") > 0).select("_key", F.concat("secrets", "_weak").alias("parts"))
-    parts = saved(parts.dropDuplicates(["_key"]).select("_key", F.inline("parts")).withColumn("bin", F.floor(F.col("start") / scope)), "secret_parts")
+    parts = found.where(F.size("__weak") > 0).select("__text_key", F.concat("secrets", "__weak").alias("parts"))
+    parts = saved(parts.dropDuplicates(["__text_key"]).select("__text_key", F.inline("parts")).withColumn("bin", F.floor(F.col("start") / scope)), "secret_parts")
     pairs = [(weak, partner) for weak, partners in PARTNERS.items() for partner in partners]
     needs = F.create_map(*[x for kind in PARTNERS for x in (F.lit(kind), F.array(*[F.lit(p) for p in PARTNERS[kind]]))])
     wanted = (
@@ -86,12 +97,12 @@ def _link(found: DataFrame, scope: int) -> DataFrame:
         .withColumn("partner", F.explode(needs[F.col("kind")]))
         .withColumn("near", F.explode(F.array(*[F.col("bin") + d for d in (-1, 0, 1)])))
     )
-    ends = parts.groupBy("_key", F.col("kind").alias("partner"), F.col("bin").alias("near")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    ends = parts.groupBy("__text_key", F.col("kind").alias("partner"), F.col("bin").alias("near")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
     close = F.when(F.col("near") < F.col("bin"), F.col("last") >= F.col("start") - scope)
     close = close.when(F.col("near") > F.col("bin"), F.col("first") <= F.col("start") + scope).otherwise(True)
     span = F.struct("start", "kind_no", "end", "kind")
-    linked = wanted.join(ends, ["_key", "partner", "near"]).where(close).groupBy("_key").agg(F.array_sort(F.collect_set(span)).alias("linked"))
-    return found.drop("linked").join(linked, "_key", "left").withColumn("linked", F.coalesce("linked", F.array().cast(_SPANS))).drop("_key", "_weak")
+    linked = wanted.join(ends, ["__text_key", "partner", "near"]).where(close).groupBy("__text_key").agg(F.array_sort(F.collect_set(span)).alias("linked"))
+    return found.drop("linked").join(linked, "__text_key", "left").withColumn("linked", F.coalesce("linked", F.array().cast(_SPANS))).drop("__text_key", "__weak")
 
 
 def redact(docs: DataFrame, *, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
