@@ -27,9 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies the document with the least id; of repeated rows one."""
     groups = near_duplicates.group_near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "leftsemi")
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("__kept")), "leftsemi")
+    return kept.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).drop("__text")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     ``taken`` is the number of words in a piece; ``n_chars`` is its length.
     """
     mixed = mixing.mixed_texts(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns, F.col("words").alias("taken"), "shard", "slot", "at", "first_word")
+    place = ["shard", "slot", "at", "first_word"]
+    return mixed.select(*[c for c in docs.columns if c not in {*place, "words", "taken"}], F.col("words").alias("taken"), *place)
 
 
 STAGES = [
