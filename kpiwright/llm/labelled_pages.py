@@ -47,4 +47,16 @@ PAGES = (
     <div class=article keep><p>The council met.</p><p>It voted for the school.</p><p>Nobody spoke against it.</p></div>
     <div class="ads"><div><p>Windows that keep the cold out and the warmth in, fitted within a week by our own people.</p></div><div><p>Second pair of glasses free until the end of the month.</p></div></div>
     <form><p>Tell us what you think about this page, and we will answer as soon as we can.</p><label>Name</label></form></body></html>""",
+    """<html><body><nav><a href=/>Front page</a><a href=/m>Markets</a></nav><article keep><header><h1>Shares fall</h1></header>
+    <p class="share-price">The paper maker lost a tenth of its value within an hour on Friday.</p><p><a href=2>A year ago the same mill had been the pride of the exchange and of its town.</a></p>
+    <p class=legal-story>A court will now decide who has to pay.</p><aside drop><h3>Related</h3><ul><li><a href=3>Other mills</a></li></ul></aside><aside drop>More: paper in numbers</aside>
+    <h2>Sources</h2><ul><li><a href=4>Report of the exchange</a></li><li><a href=5>Letter of the owners</a></li></ul></article>
+    <div class="share-links"><a href=6>Send</a></div><footer><p>All rights reserved</p></footer></body></html>""",
+    """<html><body><div class=page-header><a href=/>The Valley</a></div><div class=post-body keep><h1>Well water</h1><p>It is <a href=1>clean again</a>.</p>
+    <p class="comment-free">The village drinks it since Monday, and nobody has fallen ill so far.</p><aside drop><p>Read also: how deep is the well?</p></aside>
+    <p><a href=2>The laboratory has published all of its figures.</a></p></div><div class=menu><p><a href=3>Water</a></p><p><a href=4>Roads</a></p></div></body></html>""",
+    """<html><body><nav><a href=/>Home</a></nav><article keep><h2>Ferry stops</h2><p><a href=1>The ferry will not run this winter, says a short note on its website.</a></p></article>
+    <article keep><h2>Snow</h2><p>The pass is closed from tonight until further notice, and the bus turns at the inn.</p>
+    <div class="ad-box" drop><p>New tyres for less than you think, and fitted while you wait.</p></div><p>Ploughs are out.</p>
+    <div class="promo" drop><p>Win a week in the sun: answer three questions about our paper.</p></div></article><footer>Imprint</footer></body></html>""",
 )

@@ -49,12 +49,16 @@ _BOILERPLATE = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _CONTENT = frozenset("article body content entry main post story text".split())
+#: Words that say where or how an element is shown and nothing about what it holds.
+_LAYOUT = frozenset("area bar block bottom box button buttons col column container desktop group head inner item items left link links list mobile outer row section site top right wrap wrapper".split())
 _KINDS = {
     **dict.fromkeys("article main".split(), "article"),
-    **dict.fromkeys("nav header footer aside menu dialog address".split(), "frame"),
+    **dict.fromkeys("nav footer aside menu dialog".split(), "frame"),
+    **dict.fromkeys("header address".split(), "head"),
     **dict.fromkeys("form button input fieldset label".split(), "form"),
     **dict.fromkeys("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split(), "prose"),
     **dict.fromkeys("html head body".split(), "page"),
+    **dict.fromkeys("ul ol".split(), "list"),
 }
 
 #: Times that a move within the surroundings counts in training.
@@ -79,8 +83,19 @@ class Page:
 
 @cache
 def _cue(attributes: str) -> str:
-    names = {w.lower() for groups in _CUE.findall(attributes) for w in _WORD.findall("".join(groups))}
-    return "boilerplate" if names & _BOILERPLATE else "content" if names & _CONTENT else "none"
+    """What the names of an element hint at.
+
+    A name counts as a whole: ``share-box`` is boilerplate, but ``share-price`` can be anything,
+    since only one of its words is.
+    """
+    hints = set()
+    for name in " ".join("".join(groups) for groups in _CUE.findall(attributes)).split():
+        words = {w.lower() for w in _WORD.findall(name)} - _LAYOUT
+        if words & _BOILERPLATE:
+            hints.add("boilerplate" if words <= _BOILERPLATE | _CONTENT else "unclear")
+        elif words & _CONTENT:
+            hints.add("content")
+    return next((hint for hint in ("boilerplate", "content", "unclear") if hint in hints), "none")
 
 
 def _after_silent(source: str, name: str, at: int) -> int:
@@ -160,11 +175,21 @@ def _add(page: Page, node: int, text: str, links: int) -> None:
 
 
 def _features(page: Page) -> list[tuple[tuple[str, str], ...]]:
-    """What each node shows of itself: its kind, the hint in its names, its own text's length and links."""
-    found = []
-    for kind, cue, chars, linked in zip(page.kind, page.cue, page.chars, page.linked, strict=True):
-        length = "none" if not chars else "short" if chars < 60 else "long"
-        found.append((("kind", kind), ("cue", cue), ("text", length), ("links", "many" if linked * 2 > chars else "few")))
+    """What each node shows of itself: its kind, the hint in its names, its own text's length, and the links around it.
+
+    Links are judged by their share of all text in the element above, and for an entry of a
+    list in the one around the list. So a linked sentence or a list of sources does not stand out from its article.
+    """
+    found, chars, linked = [], page.chars[:], page.linked[:]
+    for i in range(len(chars) - 1, 0, -1):
+        chars[page.parent[i]] += chars[i]
+        linked[page.parent[i]] += linked[i]
+    for i, (kind, cue, own) in enumerate(zip(page.kind, page.cue, page.chars, strict=True)):
+        length = "none" if not own else "short" if own < 60 else "long"
+        above = max(page.parent[i], 0)
+        above = page.parent[above] if page.kind[above] == "list" else above
+        links = "many" if linked[i] * 2 > chars[i] and linked[above] * 2 > chars[above] else "few"
+        found.append((("kind", kind), ("cue", cue), ("text", length), ("links", links)))
     return found
 
 
