@@ -354,7 +354,8 @@ def load_warehouse(spark: SparkSession, root: str, store_root: str | None = None
 
     def facts() -> None:
         f = w.feeds
-        load_and_publish(store, f.orders, f.lines, f.spend, f.customers, store.read("dim_channel"))
+        channels = store.read("dim_channel") if store.exists("dim_channel") else w.channels
+        load_and_publish(store, f.orders, f.lines, f.spend, f.customers, channels)
 
     attempt(["fact_orders", "fact_order_items", "fact_marketing_spend"], facts)
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
