@@ -114,6 +114,10 @@ def approx_retention_matrix(orders: DataFrame) -> DataFrame:
     )
 
 
+def _avg_ltv() -> Column:
+    return F.round(F.try_divide(F.col("total_revenue"), F.col("total_customers")), 2).cast(SUM).alias("avg_ltv")
+
+
 def cohort_ltv(orders: DataFrame, by: DataFrame | None = None, by_column: str = "country") -> DataFrame:
     """Lifetime revenue, size and revenue per customer of each cohort.
 
@@ -129,8 +133,7 @@ def cohort_ltv(orders: DataFrame, by: DataFrame | None = None, by_column: str =
         F.sum("revenue").cast(SUM).alias("total_revenue"),
         F.count_if(F.col("m_offset") == 0).cast("bigint").alias("total_customers"),
     )
-    avg = F.round(F.try_divide(F.col("total_revenue"), F.col("total_customers")), 2).cast(SUM)
-    return totals.select(*keys, "total_revenue", "total_customers", avg.alias("avg_ltv"))
+    return totals.select(*keys, "total_revenue", "total_customers", _avg_ltv())
 
 
 def ltv_curve(orders: DataFrame) -> DataFrame:
@@ -150,15 +153,29 @@ def cohort_summary(orders: DataFrame, as_written: bool = False) -> DataFrame:
     ``as_written`` reproduces the legacy table: cells of the wrapped matrix,
     each repeated once per customer of the cohort (an accidental join on the
     cohort month), generated with ``explode`` rather than a join.
+
+    Cells carry their revenue and first orders, so that a cohort's figures are
+    sums over its few cells and the orders are read once.
     """
-    cells = retention_matrix(orders, as_written=as_written)
-    ltv = cohort_ltv(orders)  # one row per cohort month: bounded by the calendar
-    joined = cells.join(F.broadcast(ltv), "cohort_month").select(
-        "cohort_month", "m_offset", "active_customers", "total_revenue", "total_customers", "avg_ltv"
-    )
+    keys = ["cohort_month", "m_offset"]
+    act = cohort_activity(orders).withColumn("is_first", F.col("m_offset") == 0)
+    act = act.withColumn("m_offset", _wrap(F.col("m_offset"), as_written))
     if as_written:
-        joined = repeat_rows(joined, "total_customers")
-    return joined
+        # A customer can now fall into one cell several times: count them once.
+        act = act.groupBy(*keys, "customer_id").agg(F.sum("revenue").alias("revenue"), F.bool_or("is_first").alias("is_first"))
+    cells = act.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_customers"),
+        F.sum("revenue").alias("revenue"),
+        F.count_if("is_first").alias("customers"),
+    )
+    cohort = Window.partitionBy("cohort_month")
+    summary = cells.select(
+        *keys,
+        "active_customers",
+        F.sum("revenue").over(cohort).cast(SUM).alias("total_revenue"),
+        F.sum("customers").over(cohort).cast("bigint").alias("total_customers"),
+    ).withColumn("avg_ltv", _avg_ltv())
+    return repeat_rows(summary, "total_customers") if as_written else summary
 
 
 def repeat_rows(df: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:

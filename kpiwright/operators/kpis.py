@@ -35,6 +35,11 @@ def daily_customer_rollup(orders: DataFrame) -> DataFrame:
     )
 
 
+def _is_first(period: str) -> Column:
+    """Whether a roll-up row is of its customer's first ``period``; spares a second pass over the orders."""
+    return F.col(period) == F.min(period).over(Window.partitionBy("customer_id"))
+
+
 def _kpis_from_rollup(rollup: DataFrame, keys: list[str]) -> DataFrame:
     return (
         rollup.groupBy(*keys)
@@ -120,15 +125,20 @@ def cac_new_customers(orders: DataFrame, spend: DataFrame, as_written: bool = Fa
     joined = daily_spend(spend).join(new_customers_daily(orders), "day", "left").withColumn(
         "n", F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint")
     )
-    if as_written:
-        fanned = F.col("n") > 0
-        return joined.select(
-            "day",
-            F.when(fanned, F.col("spend") * F.col("n")).otherwise(F.col("spend")).cast(SUM).alias("spend"),
-            F.when(fanned, F.col("spend_rows") * F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("new_customers"),
-            F.when(fanned, ratio("spend", "spend_rows")).alias("cac"),
-        )
-    return joined.select("day", "spend", F.col("n").alias("new_customers"), ratio("spend", "n").alias("cac"))
+    return joined.select("day", *_new_customer_cac(as_written))
+
+
+def _new_customer_cac(as_written: bool) -> list[Column]:
+    """``spend``, ``new_customers`` and ``cac`` from a day's ``spend``, ``spend_rows`` and ``n``; NULL without spend."""
+    n, has_spend = F.col("n"), F.col("spend_rows").isNotNull()
+    if not as_written:
+        return [F.col("spend"), F.when(has_spend, n).alias("new_customers"), ratio("spend", "n").alias("cac")]
+    fanned = n > 0
+    return [
+        F.when(fanned, F.col("spend") * n).otherwise(F.col("spend")).cast(SUM).alias("spend"),
+        F.when(has_spend, F.col("spend_rows") * n).cast("bigint").alias("new_customers"),
+        F.when(fanned, ratio("spend", "spend_rows")).alias("cac"),
+    ]
 
 
 def cac_active_customers(orders: DataFrame, spend: DataFrame, as_written: bool = False) -> DataFrame:
@@ -154,9 +164,15 @@ def _with_active_cac(kpis: DataFrame, spend: DataFrame, as_written: bool = False
 
 def kpi_cac_daily(orders: DataFrame, spend: DataFrame, as_written: bool = False) -> DataFrame:
     """Daily KPIs with new-customer CAC of the same day (NULL without spend)."""
-    cac = cac_new_customers(orders, spend, as_written)
-    return kpi_daily(orders).join(cac, "day", "left").select(
-        "day", "orders", "customers", "revenue", "aov", "spend", "new_customers", "cac"
+    rollup = daily_customer_rollup(orders).withColumn("is_new", _is_first("day"))
+    daily = rollup.groupBy("day").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.count("customer_id").cast("bigint").alias("customers"),
+        _sum("revenue"),
+        F.count_if("is_new").cast("bigint").alias("n"),
+    )
+    return daily.join(daily_spend(spend), "day", "left").select(
+        "day", "orders", "customers", "revenue", ratio("revenue", "orders").alias("aov"), *_new_customer_cac(as_written)
     )
 
 
@@ -181,20 +197,15 @@ def monthly_kpis(orders: DataFrame, spend: DataFrame) -> DataFrame:
     per_customer = orders.groupBy(month, "customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("net").alias("revenue")
     )
-    base = per_customer.groupBy("month").agg(
+    base = per_customer.withColumn("is_new", _is_first("month")).groupBy("month").agg(
         F.sum("orders").cast("bigint").alias("orders"),
         F.count("customer_id").cast("bigint").alias("customers"),
         F.sum("revenue").cast(SUM).alias("revenue"),
-    )
-    new = (
-        first_order_days(orders)
-        .groupBy(F.trunc("first_day", "month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("new_customers"))
+        F.count_if("is_new").cast("bigint").alias("new_customers"),
     )
     monthly_spend = spend.groupBy(F.trunc("day", "month").alias("month")).agg(F.sum("spend").alias("spend"))
     return (
         base.join(monthly_spend, "month", "left")
-        .join(new, "month", "left")
         .select(
             "month",
             "orders",
@@ -202,7 +213,7 @@ def monthly_kpis(orders: DataFrame, spend: DataFrame) -> DataFrame:
             "revenue",
             ratio("revenue", "orders").alias("aov"),
             F.coalesce(F.col("spend"), F.lit(0)).cast(SUM).alias("spend"),
-            F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers"),
+            "new_customers",
         )
         .withColumn("cac", ratio("spend", "new_customers"))
     )
@@ -210,8 +221,8 @@ def monthly_kpis(orders: DataFrame, spend: DataFrame) -> DataFrame:
 
 def new_vs_returning_daily(orders: DataFrame) -> DataFrame:
     """Split each day's buyers and revenue into first-time and returning customers."""
-    rollup = daily_customer_rollup(orders).join(first_order_days(orders), "customer_id")
-    is_new = F.col("first_day") == F.col("day")
+    rollup = daily_customer_rollup(orders.where("customer_id IS NOT NULL")).withColumn("is_new", _is_first("day"))
+    is_new = F.col("is_new")
     return rollup.groupBy("day").agg(
         F.count_if(is_new).cast("bigint").alias("new_customers"),
         F.count_if(~is_new).cast("bigint").alias("returning_customers"),
@@ -240,34 +251,30 @@ def kpi_trends(summary: DataFrame) -> DataFrame:
     """Trailing seven-day means and week-over-week change of revenue and orders.
 
     Means cover the summary days in [day - 6, day] (days without orders are
-    skipped, not zero). Each day is fanned out to the seven days whose window
-    it falls in and regrouped, so the computation is an aggregation on day
-    rather than one ordered window over the whole series.
+    skipped, not zero). Each day is fanned out to itself and the seven days after
+    it and regrouped, so one aggregation on day gives the day's own figures, the
+    means and the values of a week ago.
     """
-    base = summary.select("day", "revenue", "orders")
-    fanned = base.select(
-        F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("day"),
-        F.col("revenue").alias("r"),
-        F.col("orders").alias("o"),
-    )
-    trailing = fanned.groupBy("day").agg(
-        F.sum("r").alias("r_sum"), F.sum("o").alias("o_sum"), F.count(F.lit(1)).alias("n")
-    )
-    week_ago = base.select(
-        F.date_add("day", 7).alias("day"), F.col("revenue").alias("r_prev"), F.col("orders").alias("o_prev")
-    )
+    age = F.col("age")
+    fanned = summary.select(F.explode(F.sequence(F.lit(0), F.lit(7))).alias("age"), "day", "revenue", "orders")
+
+    def on(days: int, value: str) -> Column:
+        return F.max(F.when(age == days, F.col(value)))
+
+    def mean(value: str) -> Column:
+        return ratio(F.sum(F.when(age < 7, F.col(value))), F.count_if(age < 7))
+
     return (
-        base.join(trailing, "day", "left")
-        .join(week_ago, "day", "left")
-        .select(
-            "day",
-            "revenue",
-            "orders",
-            ratio("r_sum", "n").alias("revenue_7d_mean"),
-            ratio("o_sum", "n").alias("orders_7d_mean"),
-            (F.col("revenue") - F.col("r_prev")).cast("decimal(23,2)").alias("revenue_change_7d"),
-            (F.col("orders") - F.col("o_prev")).cast("bigint").alias("orders_change_7d"),
+        fanned.groupBy(F.date_add("day", age).alias("day"))
+        .agg(
+            on(0, "revenue").alias("revenue"),
+            on(0, "orders").alias("orders"),
+            mean("revenue").alias("revenue_7d_mean"),
+            mean("orders").alias("orders_7d_mean"),
+            (on(0, "revenue") - on(7, "revenue")).cast("decimal(23,2)").alias("revenue_change_7d"),
+            (on(0, "orders") - on(7, "orders")).cast("bigint").alias("orders_change_7d"),
         )
+        .where("orders IS NOT NULL")
     )
 
 

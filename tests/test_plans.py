@@ -25,3 +25,12 @@ def test_kpi_scan_reads_only_needed_columns(spark):
     plan = _plan(reports.kpi_daily(spark, data_dir("sf0.01")))
     order_scans = [line for line in plan.splitlines() if "order_feed.parquet" in line]
     assert order_scans and all("received_at" not in line for line in order_scans)
+
+
+@pytest.mark.parametrize("name", ["kpi_cac_daily", "monthly_kpis", "new_vs_returning_daily", "kpi_trends",
+                                  "cohort_summary", "cohort_summary_as_written"])
+def test_reports_build_the_current_orders_once(spark, name):
+    def scans(report: str) -> int:
+        return _plan(getattr(reports, report)(spark, data_dir("sf0.01"))).count("order_feed.parquet")
+
+    assert scans(name) == scans("kpi_daily")
