@@ -22,7 +22,7 @@ TRAINING_ROWS = 20_000
 #: Terms that the classifier weighs, at most; found in the training rows.
 TERMS = 512
 #: Share of the toxic training rows that a term must occur in.
-LEAST_SHARE = 0.005
+LEAST_SHARE = 0.02
 #: Insults that vote from the start, by language.
 INSULTS = {
     "en": "idiot stupid moron trash loser scum pathetic worthless clown disgusting dumb garbage jerk fool imbecile",
