@@ -1,6 +1,9 @@
 """Write jobs: results equal the reference SQL, and reruns obey their laws."""
 
 import os
+from urllib.parse import unquote, urlparse
+
+import pyarrow.parquet as pq
 
 from kpiwright.plans import jobs
 from kpiwright.plans import reference_sql as S
@@ -54,6 +57,15 @@ def test_clustered_facts_read_back_unchanged(spark, scratch_dir):
     assert "order_month" in stored.columns  # one folder per order month
     assert stored.select("order_month").distinct().count() == stored.selectExpr(
         "trunc(to_date(order_ts), 'month')").distinct().count()
+    layout = {"fact_orders": ["customer_id", "order_ts"], "fact_order_items": ["product_id", "order_id"],
+              "fact_marketing_spend": ["day", "channel_id"]}
+    for name, keys in layout.items():
+        files = [unquote(urlparse(f).path) for f in TableStore(spark, store_root).read(name).inputFiles()]
+        assert files
+        for file in files:
+            rows = pq.ParquetFile(file).read(columns=keys)
+            values = list(zip(*(rows[k].to_pylist() for k in keys), strict=True))
+            assert values == sorted(values), f"{name} is not sorted by {keys}"
 
 
 def test_quality_and_quarantine_jobs(spark, scratch_dir):
