@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from kpiwright.functions import tasks
 from kpiwright.operators.deliveries import load_fact_feeds
+from kpiwright.operators.quality import check_unique_keys, unresolved
+from kpiwright.plans.jobs import write_clustered_facts
 from kpiwright.schemas import FEEDS
+from kpiwright.sources.feeds import feed_path
+from kpiwright.sources.store import TableStore
 
 ORDERS, PER_TASK = 300, 50
 
@@ -52,3 +56,21 @@ def test_fact_loads_use_more_tasks_for_more_rows(spark, few_partitions):
     assert {r.status for r in load.report().collect()} == {"loaded"}
     assert _most_in_a_task(orders) < 3 * PER_TASK
     assert _most_in_a_task(lines) < 3 * PER_TASK
+
+
+def test_checks_find_the_same_with_more_tasks(spark, few_partitions):
+    orders, lines, spend, _ = _feeds(spark)
+    twice = lines.unionByName(lines.where("order_id = 5 and product_id = 2"))
+    repeated = check_unique_keys(orders, twice, spend)
+    assert repeated.rdd.getNumPartitions() >= 3 * ORDERS // PER_TASK
+    assert [(r.record_key, r.copies) for r in repeated.collect()] == [("5|2", 2)]
+    assert {r.order_id for r in unresolved(lines, "order_id", orders.where("order_id != 9")).collect()} == {9}
+
+
+def test_clustered_facts_are_sorted_in_ranges_of_bounded_size(spark, few_partitions, scratch_dir):
+    for name, rows in zip(("order_feed", "order_line_feed", "spend_feed", "customer_feed"), _feeds(spark)):
+        rows.write.parquet(feed_path(scratch_dir, name))
+    assert write_clustered_facts(spark, scratch_dir, f"{scratch_dir}/store").count() == ORDERS
+    lines = TableStore(spark, f"{scratch_dir}/store").read("fact_order_items")
+    assert lines.count() == 2 * ORDERS
+    assert len(lines.inputFiles()) >= ORDERS // PER_TASK
