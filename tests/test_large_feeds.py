@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiwright.functions import tasks
-from kpiwright.operators.deliveries import load_fact_feeds
+from kpiwright.operators.deliveries import LINE_FEED, load_fact_feeds, rejected_rows
 from kpiwright.operators.quality import check_unique_keys, unresolved
 from kpiwright.plans.jobs import write_clustered_facts
 from kpiwright.schemas import FEEDS
@@ -74,3 +74,13 @@ def test_clustered_facts_are_sorted_in_ranges_of_bounded_size(spark, few_partiti
     lines = TableStore(spark, f"{scratch_dir}/store").read("fact_order_items")
     assert lines.count() == 2 * ORDERS
     assert len(lines.inputFiles()) >= ORDERS // PER_TASK
+
+
+def test_quarantine_uses_more_tasks_for_more_rows(spark, few_partitions):
+    orders, lines, spend, customers = _feeds(spark)
+    broken = lines.unionByName(lines.where("order_id = 5 and product_id = 2"))
+    load = load_fact_feeds(orders, broken, spend, customers)
+    kept = rejected_rows(LINE_FEED, broken, load.lines.status, order_loads=load.orders.current)
+    assert [r.record_key for r in kept.where("row_rules = 'duplicate_key'").collect()] == ["5|2", "5|2"]
+    assert kept.count() == 2 * ORDERS + 1
+    assert _most_in_a_task(kept) < 3 * PER_TASK
