@@ -3,11 +3,14 @@
 import time
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kpiwright.llm import mixing, near_duplicates, repeats, secrets
+from kpiwright.llm.common import packed, slices, unpacked
 
 
 def near_copies():
@@ -37,6 +40,19 @@ def test_divided_blocks_lose_no_link(spark, monkeypatch, block):
     assert found == dict(enumerate(group)) and len(set(group)) < len(texts) - 40
 
 
+def test_texts_pass_in_small_batches():
+    texts = [None, "", *[f"text {i}" for i in range(1200)]]
+    small = list(slices([pa.record_batch({"text": texts}), pa.record_batch({"text": pa.array([], pa.string())})]))
+    assert [b.num_rows for b in small] == [500, 500, 202]
+    assert [t for b in small for t in unpacked(packed(b.column(0)))] == [t or "" for t in texts]
+
+
+def test_sets_are_compared_as_arrays():
+    sets = [np.arange(n, n + 100, dtype=np.uint64) for n in (0, 11, 12, 500)] + [np.zeros(0, np.uint64)]
+    tied = near_duplicates.linked(sets)
+    assert len(tied) == 2 and {i for pair in tied for i in pair} == {0, 1, 2}
+
+
 def test_places_of_many_credentials(spark):
     texts = [" ".join(f"é token={'x' * (5 + i % 3)}{i}" for i in range(n)) for n in (1, 127, 128, 129, 300)]
     for r in secrets.find_secrets(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
