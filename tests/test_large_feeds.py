@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kpiwright.functions import tasks
 from kpiwright.operators.deliveries import LINE_FEED, load_fact_feeds, rejected_rows
 from kpiwright.operators.quality import check_unique_keys, unresolved
+from kpiwright.operators.sales import products_bought_together
 from kpiwright.plans.jobs import write_clustered_facts
 from kpiwright.schemas import FEEDS
 from kpiwright.sources.feeds import feed_path
@@ -84,3 +85,9 @@ def test_quarantine_uses_more_tasks_for_more_rows(spark, few_partitions):
     assert [r.record_key for r in kept.where("row_rules = 'duplicate_key'").collect()] == ["5|2", "5|2"]
     assert kept.count() == 2 * ORDERS + 1
     assert _most_in_a_task(kept) < 3 * PER_TASK
+
+
+def test_product_pairs_are_the_same_with_more_tasks(spark, few_partitions):
+    lines = spark.range(60).selectExpr("id div 3 as order_id", "id % 3 + 1 as product_id")
+    pairs = products_bought_together(lines, block=2, tasks=3).collect()
+    assert sorted((r.product_a, r.product_b, r.orders, r.orders_a, r.lift) for r in pairs) == [(1, 2, 20, 20, 1), (1, 3, 20, 20, 1), (2, 3, 20, 20, 1)]
