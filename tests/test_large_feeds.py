@@ -59,6 +59,12 @@ def test_fact_loads_use_more_tasks_for_more_rows(spark, few_partitions):
     assert _most_in_a_task(lines) < 3 * PER_TASK
 
 
+def test_many_usual_partitions_are_not_merged_into_few_tasks(spark, few_partitions):
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    lines = load_fact_feeds(*_feeds(spark)).lines.current
+    assert _most_in_a_task(lines) < 3 * PER_TASK
+
+
 def test_checks_find_the_same_with_more_tasks(spark, few_partitions):
     orders, lines, spend, _ = _feeds(spark)
     twice = lines.unionByName(lines.where("order_id = 5 and product_id = 2"))
