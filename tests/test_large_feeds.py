@@ -97,3 +97,14 @@ def test_product_pairs_are_the_same_with_more_tasks(spark, few_partitions):
     lines = spark.range(60).selectExpr("id div 3 as order_id", "id % 3 + 1 as product_id")
     pairs = products_bought_together(lines, block=2, tasks=3).collect()
     assert sorted((r.product_a, r.product_b, r.orders, r.orders_a, r.lift) for r in pairs) == [(1, 2, 20, 20, 1), (1, 3, 20, 20, 1), (2, 3, 20, 20, 1)]
+
+
+def test_rows_of_a_busy_account_are_not_sorted_in_one_task(spark, few_partitions):
+    orders = _feeds(spark)[0].withColumn("customer_id", F.expr("if(order_id % 10 > 0, 1, customer_id)"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = unresolved(orders, "customer_id", spark.range(2, 40).withColumnRenamed("id", "customer_id"))
+        assert {(r.customer_id, r["count"]) for r in found.groupBy("customer_id").count().collect()} == {(0, 8), (1, 271)}
+        assert "LeftSemi, BuildRight" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
