@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwright.functions.columns import day_of
+from kpiwright.functions.tasks import tasks_for
 from kpiwright.operators import kpis
 from kpiwright.operators.deliveries import (
     FACT_FEEDS,
@@ -148,17 +149,18 @@ class DeliveryApplier:
         touched = store.read(OPEN_DAYS)
         load_and_publish(store, rows[ORDER_FEED], rows[LINE_FEED], rows[SPEND_FEED], customers, channels, merge=True,
                          feeds=self.feeds)
-        orders = store.read("fact_orders").join(F.broadcast(touched), day_of("order_ts") == touched["day"],
-                                                "left_semi")
+        orders = store.read("fact_orders")
+        tasks = tasks_for(orders)
+        orders = orders.join(F.broadcast(touched), day_of("order_ts") == touched["day"], "left_semi")
         if store.exists("fact_marketing_spend"):
             spend = store.read("fact_marketing_spend").select("day", "channel_name", "spend")
         else:
             spend = spark.createDataFrame([], "day date, channel_name string, spend decimal(12,2)")
         spend = spend.join(F.broadcast(touched), "day", "left_semi")
         if "kpi_daily" in self.daily_tables:
-            _swap_days(store, "kpi_daily", kpis.kpi_daily(orders), touched)
+            _swap_days(store, "kpi_daily", kpis.kpi_daily(orders, tasks), touched)
         if "daily_summary" in self.daily_tables:
-            _swap_days(store, "daily_summary", kpis.daily_summary(orders, spend), touched)
+            _swap_days(store, "daily_summary", kpis.daily_summary(orders, spend, tasks=tasks), touched)
         store.replace(OPEN_DAYS, touched.limit(0))
 
 

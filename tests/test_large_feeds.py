@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kpiwright.functions import tasks
 from kpiwright.operators.deliveries import LINE_FEED, load_fact_feeds, rejected_rows
+from kpiwright.operators.kpis import daily_customer_rollup, kpi_daily
 from kpiwright.operators.quality import check_unique_keys, unresolved
 from kpiwright.operators.sales import products_bought_together
 from kpiwright.plans.jobs import write_clustered_facts
@@ -108,3 +109,10 @@ def test_rows_of_a_busy_account_are_not_sorted_in_one_task(spark, few_partitions
         assert "LeftSemi, BuildRight" in found._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_daily_figures_are_the_same_with_more_tasks(spark, few_partitions):
+    orders = load_fact_feeds(*_feeds(spark)).orders.current
+    rollup = daily_customer_rollup(orders, tasks=7)
+    assert rollup.rdd.getNumPartitions() == 7
+    assert sorted(kpi_daily(orders, tasks=7).collect()) == sorted(kpi_daily(orders).collect())
