@@ -10,7 +10,8 @@ from kpiwright.operators.deliveries import LINE_FEED, load_fact_feeds, rejected_
 from kpiwright.operators.kpis import daily_customer_rollup, kpi_daily
 from kpiwright.operators.quality import check_unique_keys, unresolved
 from kpiwright.operators.sales import products_bought_together
-from kpiwright.plans.jobs import write_clustered_facts
+from kpiwright.plans import jobs
+from kpiwright.plans.jobs import load_and_publish, write_clustered_facts
 from kpiwright.schemas import FEEDS
 from kpiwright.sources.feeds import feed_path
 from kpiwright.sources.store import TableStore
@@ -116,3 +117,22 @@ def test_daily_figures_are_the_same_with_more_tasks(spark, few_partitions):
     rollup = daily_customer_rollup(orders, tasks=7)
     assert rollup.rdd.getNumPartitions() == 7
     assert sorted(kpi_daily(orders, tasks=7).collect()) == sorted(kpi_daily(orders).collect())
+
+
+def test_few_lines_that_meet_many_orders_use_enough_tasks(spark, few_partitions, scratch_dir):
+    orders, lines, spend, customers = _feeds(spark)
+    store = TableStore(spark, scratch_dir)
+    channels = spark.createDataFrame([], "channel_id long, channel_name string")
+    load_and_publish(store, orders, lines.limit(0), spend, customers, channels)
+    asked = []
+    status = jobs.line_delivery_status
+
+    def noted(lines, order_loads, tasks=None):
+        asked.append(tasks)
+        return status(lines, order_loads, tasks)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "line_delivery_status", noted)
+        load_and_publish(store, orders.limit(0), lines.where("order_id = 5"), spend, customers, channels, merge=True)
+    assert store.rows("fact_order_items") == 2
+    assert asked[0] >= ORDERS // PER_TASK
