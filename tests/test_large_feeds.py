@@ -13,7 +13,8 @@ from kpiwright.operators.sales import products_bought_together
 from kpiwright.plans import jobs
 from kpiwright.plans.jobs import load_and_publish, write_clustered_facts
 from kpiwright.schemas import FEEDS
-from kpiwright.sources.feeds import feed_path
+from kpiwright.sources import feeds
+from kpiwright.sources.feeds import feed_path, write_csv
 from kpiwright.sources.store import TableStore
 
 ORDERS, PER_TASK = 300, 50
@@ -136,3 +137,12 @@ def test_few_lines_that_meet_many_orders_use_enough_tasks(spark, few_partitions,
         load_and_publish(store, orders.limit(0), lines.where("order_id = 5"), spend, customers, channels, merge=True)
     assert store.rows("fact_order_items") == 2
     assert asked[0] >= ORDERS // PER_TASK
+
+
+def test_repeated_ids_in_csv_files_are_sought_in_enough_tasks(spark, few_partitions, monkeypatch, scratch_dir):
+    write_csv(_feeds(spark)[0], f"{scratch_dir}/orders.csv")
+    dealt = []
+    monkeypatch.setattr(feeds, "deal", lambda rows, n, *keys: dealt.append(n) or tasks.deal(rows, n, *keys))
+    with pytest.raises(ValueError, match="1 rows with a repeated order_id"):
+        feeds.check_csv_feed(spark, f"{scratch_dir}/orders.csv", "order_feed", ["order_id"])
+    assert dealt == [ORDERS // PER_TASK + 1]
